@@ -42,8 +42,10 @@ def credit_records(lines: DataFrame, on_malformed: str = "drop",
     if on_malformed == "fail":
         staged = lines.select(*carried, F.col(value_col), fields.alias("_fields"))
         bad = F.size("_fields") != 3
-        message = F.concat(F.lit("malformed credit line (expected 3 tab-separated fields): "),
-                           F.col(value_col))
+        where = (F.concat(F.lit("line "), F.col("line_id").cast("string"), F.lit(": "))
+                 if "line_id" in lines.columns else F.lit(""))
+        message = F.concat(F.lit("malformed credit line (expected 3 tab-separated fields), "),
+                           where, F.col(value_col))
         # A filter is never pruned away, so every line is checked even when
         # the caller only counts rows.
         checked = staged.filter(F.when(bad, F.raise_error(message)).otherwise(F.lit(True)))
