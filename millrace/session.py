@@ -85,7 +85,14 @@ def job_database(spark: SparkSession, prefix: str) -> str:
 
 
 def store_database(spark: SparkSession, name: str = "millrace_store") -> str:
-    """The shared database for tables that jobs keep between runs."""
-    location = f"{work_root(spark)}/millrace/warehouse/{name}.db"
+    """The database for tables that jobs replace on each rerun.
+
+    With a persistent metastore the database (and its location) already
+    exists. With the in-memory catalog it lives as long as the application,
+    so its folder is named after the application to avoid meeting files of
+    an earlier one.
+    """
+    app = spark.sparkContext.applicationId
+    location = f"{work_root(spark)}/millrace/warehouse/{app}/{name}.db"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{location}'")
     return name

@@ -40,10 +40,12 @@ def credit_records(lines: DataFrame, on_malformed: str = "drop",
     if on_malformed == "keep":
         return lines.select(*carried, *_fields_as_columns(fields))
     if on_malformed == "fail":
-        staged = lines.select(*carried, F.col(value_col), fields.alias("_fields"))
+        has_id = "line_id" in lines.columns
+        extra = [F.col("line_id").alias("_line_id")] if has_id else []
+        staged = lines.select(*carried, *extra, F.col(value_col), fields.alias("_fields"))
         bad = F.size("_fields") != 3
-        where = (F.concat(F.lit("line "), F.col("line_id").cast("string"), F.lit(": "))
-                 if "line_id" in lines.columns else F.lit(""))
+        where = (F.concat(F.lit("line "), F.col("_line_id").cast("string"), F.lit(": "))
+                 if has_id else F.lit(""))
         message = F.concat(F.lit("malformed credit line (expected 3 tab-separated fields), "),
                            where, F.col(value_col))
         # A filter is never pruned away, so every line is checked even when
