@@ -275,3 +275,35 @@ def test_households_with_and_without_city(spark, scratch):
                 ", ".join(f"{c} string" if c != "customer_id" else "customer_id bigint"
                           for c in retail.CUSTOMER_COLUMNS))
     assert tuple(retail.household_count(spark, scratch).first()) == (1, 2)
+
+
+# ------------------------------------------------------------- text files --
+
+def test_gzip_logs_read_in_place(spark, scratch):
+    import gzip
+    import os
+    os.makedirs(f"{scratch}/logs", exist_ok=True)
+    with gzip.open(f"{scratch}/logs/access_log.gz", "wt", encoding="utf-8") as f:
+        f.write("\n".join(LOG[:3]) + "\n")
+    from millrace.sources.weblog import read_access_log_files
+    rows = read_access_log_files(spark, f"{scratch}/logs").collect()
+    assert len(rows) == 3
+    assert sorted(r.ip_address for r in rows if r.ip_address) == ["192.0.2.1", "192.0.2.2"]
+    assert all(r.source_file.endswith("access_log.gz") for r in rows)
+
+
+def test_credit_files_read_recursively(spark, scratch):
+    import os
+    os.makedirs(f"{scratch}/credits/batch_1/extra", exist_ok=True)
+    with open(f"{scratch}/credits/batch_1/a.tsv", "w", encoding="utf-8") as f:
+        f.write("\n".join(CREDITS[:5]) + "\n")
+    with open(f"{scratch}/credits/batch_1/extra/b.tsv", "w", encoding="utf-8") as f:
+        f.write("\n".join(CREDITS[5:]) + "\n")
+    back = credits.actor_counts_by_letter(spark, None, out_dir=f"{scratch}/out",
+                                          source_dir=f"{scratch}/credits")
+    got = {(r.bucket, r.actor, r.n) for r in back.collect()}
+    assert got == {(15, "Oak, Ada", 3), (0, "", 1), (0, '"Dee', 1), (4, "de Lune, Bo", 1),
+                   (0, "Étoile, Cy", 1)}
+    again = credits.actor_counts_by_letter(spark, None, out_dir=f"{scratch}/out",
+                                           source_dir=f"{scratch}/credits")
+    assert {(r.bucket, r.actor, r.n) for r in again.collect()} == got
