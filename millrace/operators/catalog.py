@@ -35,6 +35,21 @@ def append_rows(spark: SparkSession, name: str, df: DataFrame) -> None:
     spark.catalog.refreshTable(name)
 
 
+def register_external_text(spark: SparkSession, name: str, path: str) -> None:
+    """Name text files in place (plain or compressed) as a table of ``value`` lines.
+
+    The table does not own the files: dropping it leaves them alone, and
+    files added to the folder become rows after :func:`refresh`.
+    """
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"CREATE TABLE {name} (value STRING) USING text LOCATION '{path}'")
+
+
+def refresh(spark: SparkSession, name: str) -> None:
+    """Forget cached file listings so files added to the table's folder are read."""
+    spark.catalog.refreshTable(name)
+
+
 def rename_column(spark: SparkSession, table: str, old: str, new: str) -> None:
     """Rename a column in place: write a renamed copy, drop the old, rename the copy."""
     current = spark.table(table)

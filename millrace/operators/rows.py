@@ -30,3 +30,15 @@ def top_k_per_group(df: DataFrame, groups: Sequence[str], k: int,
     window = Window.partitionBy(*groups).orderBy(*order)
     return (df.withColumn(rank_col, F.row_number().over(window))
             .filter(F.col(rank_col) <= k))
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
+    """Mark ``df`` for broadcast when a count shows at most ``max_rows`` rows.
+
+    Used for join sides that are small in practice but not bounded by any
+    promise (one day's orders, a filtered key set). Past the limit the side
+    is returned unmarked and Spark plans a shuffle join. The side is cached
+    so the count and the join read it once.
+    """
+    cached = df.cache()
+    return F.broadcast(cached) if cached.count() <= max_rows else cached

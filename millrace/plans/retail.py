@@ -30,9 +30,9 @@ from pyspark.sql import functions as F
 from millrace.functions.money import cents, dollars
 from millrace.functions.time import MILLIS_PER_DAY, utc_date_from_millis, utc_datestr_from_millis
 from millrace.operators.catalog import save_table
-from millrace.operators.rows import distinct_by_key, top_k, top_k_per_group
+from millrace.operators.rows import broadcast_if_small, distinct_by_key, top_k, top_k_per_group
 from millrace.operators.sketch import approx_distinct, approx_quantiles
-from millrace.session import job_dir, store_database
+from millrace.session import job_dir, store_database, work_root
 from millrace.sources.sinks import write_quarantine
 from millrace.sources.tables import read_table
 
@@ -406,25 +406,47 @@ SELECT 'MISSING_ORDER', 0, (SELECT count(*) FROM lo WHERE order_id IS NULL)
 """
 
 
-def frequent_product_pairs(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
-    """The ``k`` product pairs found together in the most orders.
+def _pair_counts(baskets: DataFrame) -> DataFrame:
+    """``product_a, product_b, n_orders`` from the pairs inside each basket (a < b)."""
+    a, b = baskets.alias("a"), baskets.alias("b")
+    pairs = (a.join(b, (F.col("a.order_id") == F.col("b.order_id"))
+                    & (F.col("a.product") < F.col("b.product")))
+             .select(F.col("a.product").alias("product_a"), F.col("b.product").alias("product_b")))
+    return pairs.groupBy("product_a", "product_b").agg(F.count("*").alias("n_orders"))
+
 
-    Each order's distinct products are self-joined on the order id with
-    ``product_a < product_b``; the pair counts are aggregated partially
-    before their shuffle. Pairs are inherent to the result, so an order with
-    ``m`` products yields ``m(m-1)/2`` pair rows; AQE's skew-join handling
-    splits an unusually large order over several tasks.
+def frequent_product_pairs(spark: SparkSession, data_dir: str, k: int = 20,
+                           small_basket: int = 64) -> DataFrame:
+    """The ``k`` product pairs found together in the most orders (exact).
+
+    Orders with at most ``small_basket`` distinct products are paired in
+    full (at most ``small_basket^2 / 2`` pairs each). Their ``k``-th best pair
+    count is a lower bound ``LB`` on the true ``k``-th best count, and a pair
+    can only reach ``LB`` if both products are in at least ``LB`` orders.
+    Larger orders are therefore paired only among those frequent products,
+    so one huge order cannot produce all its pairs. Pairs with an
+    infrequent product keep an under-count, which is still below ``LB`` and
+    so below every pair returned: the top ``k`` and their counts are exact.
     """
+    work_root(spark)
     baskets = (read_table(spark, data_dir, "store_order_items",
                           ["order_item_order_id", "order_item_product_id"])
                .select(F.col("order_item_order_id").alias("order_id"),
                        F.col("order_item_product_id").alias("product"))
                .distinct())
-    a, b = baskets.alias("a"), baskets.alias("b")
-    pairs = (a.join(b, (F.col("a.order_id") == F.col("b.order_id"))
-                    & (F.col("a.product") < F.col("b.product")))
-             .select(F.col("a.product").alias("product_a"), F.col("b.product").alias("product_b")))
-    counts = pairs.groupBy("product_a", "product_b").agg(F.count("*").alias("n_orders"))
+    sizes = baskets.groupBy("order_id").agg(F.count("*").alias("size"))
+    sized = baskets.join(sizes, "order_id")
+    small_counts = _pair_counts(sized.filter(F.col("size") <= small_basket)
+                                .select("order_id", "product")).checkpoint()
+    bound = (top_k(small_counts, k, [F.desc("n_orders")])
+             .agg(F.min("n_orders"), F.count("*")).first())
+    lower_bound = bound[0] if bound[1] >= k else 1
+    support = baskets.groupBy("product").agg(F.count("*").alias("n"))
+    frequent = broadcast_if_small(support.filter(F.col("n") >= lower_bound).select("product"))
+    large = (sized.filter(F.col("size") > small_basket).select("order_id", "product")
+             .join(frequent, "product", "left_semi"))
+    counts = (small_counts.unionByName(_pair_counts(large))
+              .groupBy("product_a", "product_b").agg(F.sum("n_orders").alias("n_orders")))
     return top_k(counts, k, [F.desc("n_orders"), F.asc("product_a"), F.asc("product_b")])
 
 
@@ -480,7 +502,8 @@ FROM r JOIN store_products p ON p.product_id = r.product_id WHERE r.product_rank
 
 def revenue_on_day_decimal(spark: SparkSession, data_dir: str, day: str = DAY) -> DataFrame:
     """One row, ``revenue`` as DECIMAL: lines of orders completed on ``day``."""
-    qualifying = completed_order_ids(spark, data_dir, day)
+    # One day's completed orders: broadcast after a size check, else a shuffle join.
+    qualifying = broadcast_if_small(completed_order_ids(spark, data_dir, day))
     items = read_table(spark, data_dir, "store_order_items",
                        ["order_item_id", "order_item_order_id", "order_item_subtotal"])
     # Semi-join first: only the qualifying lines are de-duplicated.

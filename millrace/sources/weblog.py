@@ -39,6 +39,11 @@ def log_line_matches(value: Column) -> Column:
     return value.rlike(ACCESS_LOG_PATTERN)
 
 
+def _log_fields(value: Column) -> list[Column]:
+    return [F.regexp_extract(value, ACCESS_LOG_PATTERN, group).alias(name)
+            for name, group in ACCESS_LOG_GROUPS.items()]
+
+
 def parse_access_log(lines: DataFrame, value_col: str = "value",
                      keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
     """One row per line with the five text columns; NULLs for lines that do not match."""
@@ -51,9 +56,9 @@ def parse_access_log(lines: DataFrame, value_col: str = "value",
 
 def matching_log_lines(lines: DataFrame, value_col: str = "value",
                        keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
-    """Parsed rows of the matching lines only."""
-    return parse_access_log(lines.filter(log_line_matches(F.col(value_col))),
-                            value_col, keep)
+    """Parsed rows of the matching lines only (the pattern is checked once per line)."""
+    matching = lines.filter(log_line_matches(F.col(value_col)))
+    return matching.select(*keep, *_log_fields(F.col(value_col)))
 
 
 def log_epoch_seconds(date_and_time: Column) -> Column:

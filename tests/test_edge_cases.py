@@ -307,3 +307,22 @@ def test_credit_files_read_recursively(spark, scratch):
     again = credits.actor_counts_by_letter(spark, None, out_dir=f"{scratch}/out",
                                            source_dir=f"{scratch}/credits")
     assert {(r.bucket, r.actor, r.n) for r in again.collect()} == got
+
+
+def test_external_log_table_sees_added_files_after_refresh(spark, scratch):
+    import gzip
+    import os
+    from millrace.operators.catalog import drop_table, refresh, register_external_text
+    folder = f"{scratch}/weblogs"
+    os.makedirs(folder, exist_ok=True)
+    with gzip.open(f"{folder}/access_log.1.gz", "wt", encoding="utf-8") as f:
+        f.write(LOG[0] + "\n")
+    register_external_text(spark, "default.weblog_raw", folder)
+    assert spark.table("default.weblog_raw").count() == 1
+    with gzip.open(f"{folder}/access_log.gz", "wt", encoding="utf-8") as f:
+        f.write("\n".join(LOG[1:3]) + "\n")
+    refresh(spark, "default.weblog_raw")
+    parsed = parse_access_log(spark.table("default.weblog_raw"), keep=())
+    assert parsed.count() == 3 and parsed.filter("ip_address is not null").count() == 2
+    drop_table(spark, "default.weblog_raw")
+    assert os.path.exists(f"{folder}/access_log.gz")

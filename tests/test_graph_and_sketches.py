@@ -140,3 +140,10 @@ def test_order_value_quantiles_rank_bound(spark, sf001):
             target = math.ceil(q * len(group))
             ranks = [i + 1 for i, v in enumerate(group) if v == got]
             assert ranks and min(abs(r - target) for r in ranks) <= max(1, 0.01 * len(group))
+
+
+def test_frequent_pairs_exact_when_large_orders_are_pruned(spark, sf001):
+    import oracle
+    for small_basket in (1, 2, 3, 64):
+        got = retail.frequent_product_pairs(spark, sf001, small_basket=small_basket)
+        oracle.assert_same(got, sf001, retail.FREQUENT_PRODUCT_PAIRS_SQL, ordered=True)
