@@ -24,7 +24,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.money import cents, dollars
@@ -650,3 +650,41 @@ def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFram
         approx_quantiles(F.col("value"), [0.5, 0.95]).alias("q"))
     return summary.select("order_status", "n_orders",
                           F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"))
+
+
+def monthly_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed-order revenue per UTC month, with the previous month's revenue and the
+    change. Lines count once per id; months without completed revenue are absent, so the
+    previous month is the previous month present. The final window runs over one row
+    per month."""
+    raw = read_table(spark, data_dir, "store_orders", ["order_id", "order_date", "order_status"])
+    done = (raw.filter((F.col("order_status") == F.lit(COMPLETE)) & F.col("order_date").isNotNull())
+            .select("order_id",
+                    F.date_format(utc_date_from_millis(F.col("order_date")), "yyyy-MM")
+                    .alias("month"))
+            .distinct())
+    lines = order_lines(spark, data_dir, "order_item_order_id", "order_item_subtotal")
+    monthly = (lines.join(done, lines.order_item_order_id == done.order_id)
+               .groupBy("month").agg(F.sum(cents(F.col("order_item_subtotal"))).alias("revenue")))
+    by_month = Window.orderBy("month")
+    previous = F.lag("revenue").over(by_month)
+    return monthly.select(
+        "month", F.col("revenue").cast("double").alias("revenue"),
+        previous.cast("double").alias("previous_revenue"),
+        (F.col("revenue") - previous).cast("double").alias("change"))
+
+
+MONTHLY_REVENUE_GROWTH_SQL = """
+WITH d AS (SELECT DISTINCT order_id,
+                  strftime(DATE '1970-01-01' + CAST(floor(order_date / 86400000) AS INTEGER),
+                           '%Y-%m') AS month
+           FROM store_orders WHERE order_status = 'COMPLETE' AND order_date IS NOT NULL),
+     l AS (SELECT DISTINCT order_item_id, order_item_order_id, order_item_subtotal
+           FROM store_order_items),
+     m AS (SELECT d.month, sum(CAST(l.order_item_subtotal AS DECIMAL(18,2))) AS revenue
+           FROM l JOIN d ON l.order_item_order_id = d.order_id GROUP BY d.month)
+SELECT month, CAST(revenue AS DOUBLE) AS revenue,
+       CAST(lag(revenue) OVER (ORDER BY month) AS DOUBLE) AS previous_revenue,
+       CAST(revenue - lag(revenue) OVER (ORDER BY month) AS DOUBLE) AS change
+FROM m
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators.rows import top_k
+from millrace.operators.sessions import sessionize
 from millrace.operators.sketch import approx_distinct
 from millrace.session import job_dir
 from millrace.sources.sinks import write_formatted, write_quarantine
@@ -165,3 +166,41 @@ JOIN store_products p
      = p.product_id
 GROUP BY 1, 2
 """
+
+
+SESSION_GAP_SECONDS = 1800
+
+
+def access_sessions(spark: SparkSession, data_dir: str,
+                    gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Visits per client address: runs of its requests (matching lines with a parsed
+    time, in time order) with no pause longer than ``gap_seconds``.
+
+    One row per session: ``ip_address``, ``session_start`` and ``session_end``
+    (UTC instants of its first and last request), ``requests`` and
+    ``duration_seconds``. Lines that arrive out of time order are placed by
+    their own time. See :mod:`millrace.operators.sessions` for how a busy
+    address is spread over many tasks.
+    """
+    timed = timed_log_lines(spark, data_dir)
+    sessions = sessionize(timed, "ip_address", "secs", "line_id", gap=gap_seconds)
+    return sessions.select(
+        "ip_address",
+        F.timestamp_seconds("session_start").alias("session_start"),
+        F.timestamp_seconds("session_end").alias("session_end"),
+        F.col("events").alias("requests"),
+        (F.col("session_end") - F.col("session_start")).alias("duration_seconds"))
+
+
+ACCESS_SESSIONS_SQL = f"""
+WITH t AS (SELECT ip_address, line_id, CAST(secs AS BIGINT) AS secs FROM ({_TIMED_SQL})),
+     f AS (SELECT *, CASE WHEN secs - lag(secs) OVER (PARTITION BY ip_address
+                                                     ORDER BY secs, line_id) <= 1800
+                          THEN 0 ELSE 1 END AS brk FROM t),
+     s AS (SELECT *, sum(brk) OVER (PARTITION BY ip_address ORDER BY secs, line_id
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
+           FROM f)
+SELECT ip_address, to_timestamp(min(secs)) AS session_start, to_timestamp(max(secs)) AS session_end,
+       count(*) AS requests, max(secs) - min(secs) AS duration_seconds
+FROM s GROUP BY ip_address, sid
+"""

@@ -147,3 +147,38 @@ def test_frequent_pairs_exact_when_large_orders_are_pruned(spark, sf001):
     for small_basket in (1, 2, 3, 64):
         got = retail.frequent_product_pairs(spark, sf001, small_basket=small_basket)
         oracle.assert_same(got, sf001, retail.FREQUENT_PRODUCT_PAIRS_SQL, ordered=True)
+
+
+def brute_sessions(rows, gap):
+    by_key = defaultdict(list)
+    for key, secs, order in rows:
+        by_key[key].append((secs, order))
+    out = set()
+    for key, events in by_key.items():
+        events.sort()
+        start = last = events[0][0]
+        count = 0
+        for secs, _ in events:
+            if count and secs - last > gap:
+                out.add((key, start, last, count))
+                start, count = secs, 0
+            last = secs
+            count += 1
+        out.add((key, start, last, count))
+    return out
+
+
+def test_sessions_stitch_across_buckets(spark):
+    from millrace.operators.sessions import sessionize
+    rng = random.Random(11)
+    rows = []
+    for i in range(3000):
+        key = "hot" if i % 3 else f"k{rng.randrange(20)}"
+        rows.append((key, rng.randrange(0, 400_000), i))
+    # A run of events every 20 minutes for two days: one session over many buckets.
+    rows += [("steady", 1_000_000 + 1200 * j, 10_000 + j) for j in range(150)]
+    df = spark.createDataFrame(rows, "k string, secs bigint, line_id bigint")
+    for bucket in (60, 3600, 86_400):
+        got = {tuple(r) for r in sessionize(df, "k", "secs", "line_id", gap=1800,
+                                            bucket_seconds=bucket).collect()}
+        assert got == brute_sessions(rows, 1800)
