@@ -84,3 +84,16 @@ def test_spend_segments_cover_customers(spark, sf0001):
     features = models.customer_spend_features(spark, sf0001)
     assert segments.count() == features.count()
     assert {r.segment for r in segments.select("segment").distinct().collect()} <= set(range(4))
+
+
+def test_recommendations_reach_five_for_heavy_raters(spark, sf001):
+    recs = models.product_recommendations(spark, sf001)
+    rated = models.rating_matrix(spark, sf001)
+    items = rated.select("prod_id").distinct().count()
+    per_user = rated.groupBy("cust_id").agg(F.count("*").alias("r"))
+    got = recs.groupBy("cust_id").agg(F.count("*").alias("n"))
+    # Every customer gets min(5, products left unrated) recommendations.
+    short = per_user.join(got, "cust_id", "left").filter(
+        F.coalesce(F.col("n"), F.lit(0)) < F.least(F.lit(5), F.lit(items) - F.col("r")))
+    assert short.count() == 0
+    assert recs.join(rated, ["cust_id", "prod_id"]).count() == 0
