@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from millrace.session import work_root
+
 
 def distinct_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key, for tables whose rows with equal keys are exact copies
@@ -37,8 +39,10 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
 
     Used for join sides that are small in practice but not bounded by any
     promise (one day's orders, a filtered key set). Past the limit the side
-    is returned unmarked and Spark plans a shuffle join. The side is cached
-    so the count and the join read it once.
+    is returned unmarked and Spark plans a shuffle join. The side is
+    materialised once in the checkpoint folder, so the count and the join
+    read it once, and no session-wide cache is left behind.
     """
-    cached = df.cache()
-    return F.broadcast(cached) if cached.count() <= max_rows else cached
+    work_root(df.sparkSession)
+    materialised = df.checkpoint()
+    return F.broadcast(materialised) if materialised.count() <= max_rows else materialised
