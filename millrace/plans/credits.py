@@ -74,12 +74,11 @@ def credits_per_year(spark: SparkSession, data_dir: str, out_dir: str | None = N
     lines sorted by year and returned as read back.
     """
     lines = credit_lines(spark, data_dir)
-    base = out_dir or job_dir(spark, "credits_per_year")
+    base = out_dir or run_dir(spark, "credits_per_year")
     fields = well_formed_credits(lines, keep=("line_id", "source_path", "value"))
     bad_year = fields.filter(credit_line_reason(F.col("value")) == F.lit("bad_year"))
     write_quarantine(bad_year.select("line_id", "source_path", "value"), f"{base}/quarantine")
-    write_tsv(year_counts(lines), ["year", "n"], f"{base}/out", mode="overwrite",
-              sort_by=["year"])
+    write_tsv(year_counts(lines), ["year", "n"], f"{base}/out", sort_by=["year"])
     return read_tsv_pairs(spark, f"{base}/out", "year", "n", value_type="bigint").select(
         F.col("year").cast("int").alias("year"), "n")
 
@@ -141,10 +140,10 @@ WHERE len(f) <> 3 OR (CASE WHEN regexp_full_match(f[3], '[+-]?[0-9]+')
 
 def credits_per_actor(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Well-formed lines per exact actor text, written as ``actor<TAB>n`` in binary
-    actor order (replacing earlier output) and returned."""
+    actor order and returned as read back."""
     counts = actor_counts(well_formed_credits(credit_lines(spark, data_dir)))
-    path = out_dir or f"{job_dir(spark, 'credits_per_actor')}/out"
-    write_tsv(counts, ["actor", "n"], path, mode="overwrite", sort_by=["actor"])
+    path = out_dir or f"{run_dir(spark, 'credits_per_actor')}/out"
+    write_tsv(counts, ["actor", "n"], path, sort_by=["actor"])
     return read_tsv_pairs(spark, path, "actor", "n")
 
 
@@ -158,12 +157,12 @@ def actor_ranking(spark: SparkSession, data_dir: str, out_dir: str | None = None
     ranking reads them only after that write succeeded, sorts them globally
     (range partitioning, no single-reducer sort) and writes ``n<TAB>actor``.
     """
-    base = out_dir or job_dir(spark, "actor_ranking")
+    base = out_dir or run_dir(spark, "actor_ranking")
     counts = actor_counts(well_formed_credits(credit_lines(spark, data_dir)))
-    counts.write.mode("overwrite").parquet(f"{base}/counts")
+    counts.write.parquet(f"{base}/counts")
     staged = spark.read.parquet(f"{base}/counts")
     ranked = staged.select("n", "actor").orderBy(F.desc("n"), F.asc("actor"))
-    write_tsv(ranked, ["n", "actor"], f"{base}/out", mode="overwrite")
+    write_tsv(ranked, ["n", "actor"], f"{base}/out")
     return ranked
 
 

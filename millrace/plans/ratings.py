@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from millrace.operators.catalog import append_rows, create_table
-from millrace.session import job_database, job_dir
+from millrace.session import job_database, run_dir
 from millrace.sources.delimited import RATINGS_SCHEMA, parse_ratings, rating_failure
 from millrace.sources.sinks import write_quarantine
 from millrace.sources.tables import read_table
@@ -64,7 +64,7 @@ def rating_quarantine(spark: SparkSession, data_dir: str,
     lines = rating_lines(spark, data_dir)
     failed = (lines.withColumn("field", rating_failure(F.col("value")))
               .filter(F.col("field").isNotNull()))
-    path = quarantine or f"{job_dir(spark, 'rating_quarantine')}/quarantine"
+    path = quarantine or f"{run_dir(spark, 'rating_quarantine')}/quarantine"
     write_quarantine(failed, path)
     return spark.read.parquet(path)
 

@@ -32,7 +32,7 @@ from millrace.functions.time import MILLIS_PER_DAY, utc_date_from_millis, utc_da
 from millrace.operators.catalog import save_table
 from millrace.operators.rows import broadcast_if_small, distinct_by_key, top_k, top_k_per_group
 from millrace.operators.sketch import approx_distinct, approx_quantiles
-from millrace.session import job_dir, store_database, work_root
+from millrace.session import run_dir, store_database, work_root
 from millrace.sources.sinks import write_quarantine
 from millrace.sources.tables import read_table
 
@@ -337,7 +337,7 @@ def orphan_order_lines(spark: SparkSession, data_dir: str,
                         "order_item_subtotal")
     known = read_table(spark, data_dir, "store_orders", ["order_id"])
     orphans = lines.join(known, lines.order_item_order_id == known.order_id, "left_anti")
-    path = quarantine or f"{job_dir(spark, 'orphan_order_lines')}/quarantine"
+    path = quarantine or f"{run_dir(spark, 'orphan_order_lines')}/quarantine"
     write_quarantine(orphans, path)
     return spark.read.parquet(path)
 

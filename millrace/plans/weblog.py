@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from millrace.operators.rows import top_k
 from millrace.operators.sessions import sessionize
 from millrace.operators.sketch import approx_distinct
-from millrace.session import job_dir
+from millrace.session import run_dir
 from millrace.sources.sinks import write_formatted, write_quarantine
 from millrace.sources.tables import read_table
 from millrace.sources.weblog import (
@@ -69,7 +69,7 @@ def access_log_quarantine(spark: SparkSession, data_dir: str,
     """Lines that do not match the log pattern, unchanged, written to a quarantine."""
     lines = access_log_lines(spark, data_dir)
     bad = lines.filter(~log_line_matches(F.col("value")))
-    path = quarantine or f"{job_dir(spark, 'access_log_quarantine')}/quarantine"
+    path = quarantine or f"{run_dir(spark, 'access_log_quarantine')}/quarantine"
     write_quarantine(bad, path)
     return spark.read.parquet(path)
 
@@ -86,7 +86,7 @@ def formatted_log_export(spark: SparkSession, data_dir: str,
     rendered = parsed.select(
         "line_id", F.format_string(LOG_TEMPLATE, *[F.col(c) for c in ACCESS_LOG_COLUMNS])
         .alias("line"))
-    path = out_dir or f"{job_dir(spark, 'formatted_log_export')}/out"
+    path = out_dir or f"{run_dir(spark, 'formatted_log_export')}/out"
     write_formatted(parsed, LOG_TEMPLATE, ACCESS_LOG_COLUMNS, path)
     return rendered
 

@@ -76,12 +76,12 @@ def read_alphabetic(spark: SparkSession, path: str, key: str, value: str,
 
 
 def write_formatted(df: DataFrame, template: str, columns: Sequence[str], path: str,
-                    mode: str = "overwrite") -> None:
+                    mode: str = "errorifexists") -> None:
     """Render each row through a positional ``format_string`` template and write plain text."""
     df.select(F.format_string(template, *[F.col(c) for c in columns]).alias("value")) \
         .write.mode(mode).text(path)
 
 
-def write_quarantine(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_quarantine(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Set rejected rows aside as Parquet (keeps every column and NULLs exactly)."""
     df.write.mode(mode).parquet(path)
