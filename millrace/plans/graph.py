@@ -31,3 +31,21 @@ def actor_separation(spark: SparkSession, data_dir: str,
                      source: str = SOURCE_ACTOR) -> DataFrame:
     """Degrees of separation from ``source`` for every actor reachable from it."""
     return distances_from(actor_memberships(spark, data_dir), "actor", "movie", source)
+
+
+def actor_costar_counts(spark: SparkSession, data_dir: str, lg_config_k: int = 12) -> DataFrame:
+    """Estimated number of distinct co-stars per actor, without listing actor pairs.
+
+    Each title gets one HyperLogLog sketch of its actors; each actor's
+    sketches are unioned over its titles and the estimate, minus the actor
+    itself, is the number of distinct co-stars. A title with ``m`` actors
+    costs ``m`` sketch references instead of ``m^2`` pairs. Small casts are
+    counted exactly (the sketch keeps exact values below its capacity);
+    large ones within about 1.6% (``lg_config_k=12``).
+    """
+    members = actor_memberships(spark, data_dir).distinct()
+    sketches = members.groupBy("movie").agg(
+        F.hll_sketch_agg("actor", lg_config_k).alias("cast"))
+    unioned = (members.join(sketches, "movie")
+               .groupBy("actor").agg(F.hll_union_agg("cast").alias("reach")))
+    return unioned.select("actor", (F.hll_sketch_estimate("reach") - 1).alias("n_costars"))

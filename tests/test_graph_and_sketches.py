@@ -182,3 +182,19 @@ def test_sessions_stitch_across_buckets(spark):
         got = {tuple(r) for r in sessionize(df, "k", "secs", "line_id", gap=1800,
                                             bucket_seconds=bucket).collect()}
         assert got == brute_sessions(rows, 1800)
+
+
+def test_costar_counts_against_brute_force(spark, sf001):
+    pairs = [tuple(r) for r in graph.actor_memberships(spark, sf001).distinct().collect()]
+    by_movie = defaultdict(set)
+    for actor, movie in pairs:
+        by_movie[movie].add(actor)
+    costars = defaultdict(set)
+    for actors in by_movie.values():
+        for a in actors:
+            costars[a] |= actors
+    exact = {a: len(s) - 1 for a, s in costars.items()}
+    got = dict(graph.actor_costar_counts(spark, sf001).collect())
+    assert set(got) == set(exact)
+    for actor, n in exact.items():
+        assert abs(got[actor] - n) <= max(1, 0.05 * n)
