@@ -435,9 +435,13 @@ def frequent_product_pairs(spark: SparkSession, data_dir: str, k: int = 20,
                        F.col("order_item_product_id").alias("product"))
                .distinct())
     sizes = baskets.groupBy("order_id").agg(F.count("*").alias("size"))
-    sized = baskets.join(sizes, "order_id")
+    sized = baskets.join(sizes, "order_id").checkpoint()
+    order = [F.desc("n_orders"), F.asc("product_a"), F.asc("product_b")]
     small_counts = _pair_counts(sized.filter(F.col("size") <= small_basket)
-                                .select("order_id", "product")).checkpoint()
+                                .select("order_id", "product"))
+    if sized.filter(F.col("size") > small_basket).limit(1).count() == 0:
+        return top_k(small_counts, k, order)
+    small_counts = small_counts.checkpoint()
     bound = (top_k(small_counts, k, [F.desc("n_orders")])
              .agg(F.min("n_orders"), F.count("*")).first())
     lower_bound = bound[0] if bound[1] >= k else 1
@@ -447,7 +451,7 @@ def frequent_product_pairs(spark: SparkSession, data_dir: str, k: int = 20,
              .join(frequent, "product", "left_semi"))
     counts = (small_counts.unionByName(_pair_counts(large))
               .groupBy("product_a", "product_b").agg(F.sum("n_orders").alias("n_orders")))
-    return top_k(counts, k, [F.desc("n_orders"), F.asc("product_a"), F.asc("product_b")])
+    return top_k(counts, k, order)
 
 
 FREQUENT_PRODUCT_PAIRS_SQL = """
