@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.operators.catalog import register_external_text
 from millrace.operators.rows import top_k
 from millrace.operators.sessions import sessionize
 from millrace.operators.sketch import approx_distinct
@@ -43,6 +44,22 @@ def access_log_table(spark: SparkSession, data_dir: str, view: str = "access_log
     return parsed
 
 
+def register_access_log(spark: SparkSession, folder: str, name: str = "access_log") -> DataFrame:
+    """Expose log files (gzip or plain) under ``folder`` as a parsed view ``name``.
+
+    The files are named in place by an external text table ``<name>_raw``
+    (never copied or moved); the view parses its lines on every read, so
+    files added to the folder show up after a refresh of ``<name>_raw``.
+    """
+    raw = f"{name}_raw"
+    register_external_text(spark, raw, folder)
+    parsed = parse_access_log(
+        spark.table(raw).select(F.col("_metadata.file_path").alias("source_file"), "value"),
+        keep=("source_file",))
+    parsed.createOrReplaceTempView(name)
+    return spark.table(name)
+
+
 # DuckDB reference: the parsed columns of a log line.
 _PATTERN_SQL = ("'^([^ ]+) ([^ ]+) ([^ ]+) \\[([^\\]]*)\\] \"([^\"]*)\" ([0-9]{3}|-) "
                 "([0-9]+|-)( \"([^\"]*)\" \"([^\"]*)\")?$'")

@@ -326,3 +326,18 @@ def test_external_log_table_sees_added_files_after_refresh(spark, scratch):
     assert parsed.count() == 3 and parsed.filter("ip_address is not null").count() == 2
     drop_table(spark, "default.weblog_raw")
     assert os.path.exists(f"{folder}/access_log.gz")
+
+
+def test_register_access_log_over_gzip_files(spark, scratch):
+    import gzip
+    import os
+    from millrace.plans import weblog
+    folder = f"{scratch}/served"
+    os.makedirs(folder, exist_ok=True)
+    with gzip.open(f"{folder}/access_log.gz", "wt", encoding="utf-8") as f:
+        f.write("\n".join(LOG) + "\n")
+    view = weblog.register_access_log(spark, folder, name="access_log_test")
+    rows = spark.sql("SELECT ip_address, response FROM access_log_test "
+                     "WHERE ip_address IS NOT NULL ORDER BY ip_address").collect()
+    assert [tuple(r) for r in rows] == [("192.0.2.1", "200"), ("192.0.2.2", "304")]
+    assert view.count() == len(LOG)
