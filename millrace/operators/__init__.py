@@ -1,6 +1,28 @@
 """Reusable DataFrame operators."""
 
+from millrace.operators.catalog import (
+    append_rows,
+    create_table,
+    describe_columns,
+    drop_table,
+    list_tables,
+    refresh,
+    register_external_text,
+    rename_column,
+    rename_table,
+    save_table,
+)
+from millrace.operators.graph import connected_components, distances_from
 from millrace.operators.lists import joined_lists
-from millrace.operators.rows import distinct_by_key, top_k, top_k_per_group
+from millrace.operators.merge import latest_per_key, upsert_latest
+from millrace.operators.rows import broadcast_if_small, distinct_by_key, top_k, top_k_per_group
+from millrace.operators.sessions import sessionize
+from millrace.operators.sketch import approx_distinct, approx_quantiles, misra_gries
 
-__all__ = ["distinct_by_key", "joined_lists", "top_k", "top_k_per_group"]
+__all__ = [
+    "append_rows", "approx_distinct", "approx_quantiles", "broadcast_if_small",
+    "connected_components", "create_table", "describe_columns", "distances_from",
+    "distinct_by_key", "drop_table", "joined_lists", "latest_per_key", "list_tables",
+    "misra_gries", "refresh", "register_external_text", "rename_column", "rename_table",
+    "save_table", "sessionize", "top_k", "top_k_per_group", "upsert_latest",
+]
