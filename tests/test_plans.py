@@ -61,3 +61,19 @@ def test_counts_aggregate_before_the_shuffle(spark, sf001):
     lines = text.prose(spark, sf001)
     plan = physical_plan(text.initial_counts(lines))
     assert plan.count("HashAggregate") >= 2
+
+
+def test_prepared_tables_join_without_exchange(spark, sf001):
+    from millrace.plans import warehouse
+    from millrace.session import job_database
+    database = warehouse.prepare_order_tables(spark, sf001, job_database(spark, "prepared"),
+                                              buckets=8)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        result = warehouse.daily_completed_revenue_prepared(spark, database)
+        plan = physical_plan(result)
+        rows = sorted(map(tuple, result.collect()))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count("Exchange") == 1
+    assert rows == sorted(map(tuple, retail.daily_completed_revenue(spark, sf001).collect()))
