@@ -43,6 +43,7 @@ def available_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and list or run a job."""
     parser = argparse.ArgumentParser(prog="millrace", description=__doc__.splitlines()[0])
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="list the jobs")

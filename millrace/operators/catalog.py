@@ -65,6 +65,7 @@ def rename_column(spark: SparkSession, table: str, old: str, new: str) -> None:
 
 
 def rename_table(spark: SparkSession, old: str, new: str) -> None:
+    """Rename a table; the data stays where the catalog keeps it."""
     spark.sql(f"ALTER TABLE {old} RENAME TO {new}")
 
 

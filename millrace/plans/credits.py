@@ -57,12 +57,14 @@ def credit_lines(spark: SparkSession, data_dir: str | None = None,
 
 
 def actor_counts(credits: DataFrame) -> DataFrame:
+    """``actor, n``: credit lines per exact actor text."""
     return credits.groupBy("actor").agg(F.count("*").alias("n"))
 
 
 # ---------------------------------------------------------------- per year --
 
 def year_counts(lines: DataFrame) -> DataFrame:
+    """``year, n``: well-formed lines per valid year."""
     return dated_credits(lines).groupBy("year").agg(F.count("*").alias("n"))
 
 

@@ -18,6 +18,7 @@ SOURCE_ACTOR = "Varenthol, Ada (I)"
 
 
 def actor_memberships(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``actor, movie`` of well-formed credit lines with a non-empty actor."""
     credits = well_formed_credits(credit_lines(spark, data_dir))
     return credits.filter(F.col("actor") != F.lit("")).select("actor", "movie")
 

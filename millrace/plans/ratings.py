@@ -39,11 +39,13 @@ FROM (SELECT line_id, source_file, string_split(value, chr(9)) AS f FROM rating_
 
 
 def rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw rating lines with their id and source file."""
     return read_table(spark, data_dir, "rating_lines", ["line_id", "source_file", "value"])
 
 
 def ratings(spark: SparkSession, data_dir: str,
             keep: tuple[str, ...] = ("line_id", "source_file")) -> DataFrame:
+    """Typed rating rows with the ``keep`` columns of their lines."""
     return parse_ratings(rating_lines(spark, data_dir), keep=keep)
 
 

@@ -33,6 +33,7 @@ PRODUCT_VIEW = r"^GET /product/([0-9]+) HTTP/1\.1\z"
 
 
 def access_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw access-log lines with their id and source file."""
     return read_table(spark, data_dir, "access_log_lines", ["line_id", "source_file", "value"])
 
 

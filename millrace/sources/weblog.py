@@ -36,6 +36,7 @@ LOG_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
 
 
 def log_line_matches(value: Column) -> Column:
+    """True where the whole line fits the access-log pattern."""
     return value.rlike(ACCESS_LOG_PATTERN)
 
 
@@ -71,10 +72,12 @@ def log_epoch_seconds(date_and_time: Column) -> Column:
 
 
 def utc_day(epoch_seconds: Column) -> Column:
+    """UTC calendar date of epoch seconds."""
     return F.date_from_unix_date(F.floor(epoch_seconds / 86400).cast("int"))
 
 
 def utc_hour(epoch_seconds: Column) -> Column:
+    """Epoch seconds truncated to the UTC hour, as a timestamp."""
     return F.timestamp_seconds(F.floor(epoch_seconds / 3600) * 3600)
 
 
