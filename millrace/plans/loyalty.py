@@ -112,8 +112,14 @@ def loyalty_rename_and_read(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def describe_loyalty_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Declared columns of the renamed table in order, with their types."""
-    table = rename_level_to_status(spark, store_database(spark), data_dir)
+    """Declared columns of the renamed table in order, with their types.
+
+    Describes ``reward_program`` as left by :func:`loyalty_rename_and_read`;
+    only when it does not exist yet is the load-and-rename run first.
+    """
+    table = f"{store_database(spark)}.reward_program"
+    if not spark.catalog.tableExists(table):
+        table = rename_level_to_status(spark, store_database(spark), data_dir)
     described = describe_columns(spark, table)
     return described.filter(F.col("position") <= len(LOYALTY_FIELDS))
 
