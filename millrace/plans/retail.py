@@ -23,12 +23,13 @@ sits next to the job as ``<JOB>_SQL``.
 from __future__ import annotations
 
 import datetime as dt
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.money import cents, dollars
-from millrace.functions.time import MILLIS_PER_DAY, utc_date_from_millis, utc_datestr_from_millis
+from millrace.functions.time import datestr_from_millis, utc_date_from_millis
 from millrace.operators.catalog import save_table
 from millrace.operators.rows import broadcast_if_small, distinct_by_key, top_k, top_k_per_group
 from millrace.operators.sketch import approx_distinct, approx_quantiles
@@ -59,19 +60,22 @@ def orders(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return read_table(spark, data_dir, "store_orders", cols).distinct()
 
 
-def day_range_millis(day: str) -> tuple[int, int]:
-    """First and last epoch millisecond of a UTC calendar day."""
-    start = dt.datetime.fromisoformat(day).replace(tzinfo=dt.timezone.utc)
-    first = int(start.timestamp() * 1000)
-    return first, first + MILLIS_PER_DAY - 1
+def day_range_millis(day: str, zone: str = "UTC") -> tuple[int, int]:
+    """First and last epoch millisecond of a calendar day in ``zone`` (23 or 25 hours
+    long on daylight-saving changes)."""
+    tz = ZoneInfo(zone)
+    start = dt.datetime.fromisoformat(day).replace(tzinfo=tz)
+    end = (start + dt.timedelta(days=1)).replace(tzinfo=tz)
+    return int(start.timestamp() * 1000), int(end.timestamp() * 1000) - 1
 
 
-def completed_order_ids(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
-    """Ids of completed orders, optionally placed on one UTC day."""
+def completed_order_ids(spark: SparkSession, data_dir: str, day: str | None = None,
+                        zone: str = "UTC") -> DataFrame:
+    """Ids of completed orders, optionally placed on one calendar day in ``zone``."""
     raw = read_table(spark, data_dir, "store_orders", ["order_id", "order_date", "order_status"])
     cond = F.col("order_status") == F.lit(COMPLETE)
     if day is not None:
-        first, last = day_range_millis(day)
+        first, last = day_range_millis(day, zone)
         cond = cond & F.col("order_date").between(first, last)
     return raw.filter(cond).select("order_id").distinct()
 
@@ -259,7 +263,8 @@ WHERE p.product_price IS NOT NULL AND i.order_item_product_price <> p.product_pr
 
 # ----------------------------------------------------------------- orders --
 
-def orders_corrected(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+def orders_corrected(spark: SparkSession, data_dir: str, table: str | None = None,
+                     zone: str = "UTC") -> DataFrame:
     """Orders with ``order_datestr``, the UTC ``yyyy-MM-dd HH:mm:ss`` of the
     epoch-millisecond date (sub-second part dropped), saved as a table.
 
@@ -268,7 +273,7 @@ def orders_corrected(spark: SparkSession, data_dir: str, table: str | None = Non
     """
     raw = read_table(spark, data_dir, "store_orders",
                      ["order_id", "order_date", "order_customer_id", "order_status"])
-    result = raw.withColumn("order_datestr", utc_datestr_from_millis(F.col("order_date")))
+    result = raw.withColumn("order_datestr", datestr_from_millis(F.col("order_date"), zone))
     name = table or f"{store_database(spark)}.orders_corrected"
     save_table(result, name)
     return spark.table(name)
@@ -282,9 +287,10 @@ FROM store_orders
 """
 
 
-def orders_on_day(spark: SparkSession, data_dir: str, day: str = DAY) -> DataFrame:
-    """Number of distinct completed orders placed on a UTC day."""
-    return completed_order_ids(spark, data_dir, day).agg(F.count("*").alias("n"))
+def orders_on_day(spark: SparkSession, data_dir: str, day: str = DAY,
+                  zone: str = "UTC") -> DataFrame:
+    """Number of distinct completed orders placed on a calendar day (UTC by default)."""
+    return completed_order_ids(spark, data_dir, day, zone).agg(F.count("*").alias("n"))
 
 
 ORDERS_ON_DAY_SQL = """
@@ -504,10 +510,11 @@ FROM r JOIN store_products p ON p.product_id = r.product_id WHERE r.product_rank
 
 # ---------------------------------------------------------------- revenue --
 
-def revenue_on_day_decimal(spark: SparkSession, data_dir: str, day: str = DAY) -> DataFrame:
+def revenue_on_day_decimal(spark: SparkSession, data_dir: str, day: str = DAY,
+                           zone: str = "UTC") -> DataFrame:
     """One row, ``revenue`` as DECIMAL: lines of orders completed on ``day``."""
     # One day's completed orders: broadcast after a size check, else a shuffle join.
-    qualifying = broadcast_if_small(completed_order_ids(spark, data_dir, day))
+    qualifying = broadcast_if_small(completed_order_ids(spark, data_dir, day, zone))
     items = read_table(spark, data_dir, "store_order_items",
                        ["order_item_id", "order_item_order_id", "order_item_subtotal"])
     # Semi-join first: only the qualifying lines are de-duplicated.
@@ -516,9 +523,10 @@ def revenue_on_day_decimal(spark: SparkSession, data_dir: str, day: str = DAY) -
     return lines.agg(F.sum(cents(F.col("order_item_subtotal"))).alias("revenue"))
 
 
-def revenue_on_day(spark: SparkSession, data_dir: str, day: str = DAY) -> DataFrame:
-    """Revenue of the lines of orders completed on a UTC day (NULL when none)."""
-    return revenue_on_day_decimal(spark, data_dir, day).select(
+def revenue_on_day(spark: SparkSession, data_dir: str, day: str = DAY,
+                   zone: str = "UTC") -> DataFrame:
+    """Revenue of the lines of orders completed on a calendar day (NULL when none)."""
+    return revenue_on_day_decimal(spark, data_dir, day, zone).select(
         F.col("revenue").cast("double").alias("revenue"))
 
 
@@ -532,9 +540,10 @@ FROM (SELECT DISTINCT order_item_id, order_item_subtotal FROM store_order_items
 """
 
 
-def revenue_formatted(spark: SparkSession, data_dir: str, day: str = DAY) -> DataFrame:
+def revenue_formatted(spark: SparkSession, data_dir: str, day: str = DAY,
+                      zone: str = "UTC") -> DataFrame:
     """The day's revenue as ``$`` and two decimals."""
-    return revenue_on_day_decimal(spark, data_dir, day).select(
+    return revenue_on_day_decimal(spark, data_dir, day, zone).select(
         dollars(F.col("revenue")).alias("revenue_str"))
 
 

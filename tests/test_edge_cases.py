@@ -341,3 +341,19 @@ def test_register_access_log_over_gzip_files(spark, scratch):
                      "WHERE ip_address IS NOT NULL ORDER BY ip_address").collect()
     assert [tuple(r) for r in rows] == [("192.0.2.1", "200"), ("192.0.2.2", "304")]
     assert view.count() == len(LOG)
+
+
+def test_explicit_zone_for_dates_and_days(spark, scratch):
+    from millrace.functions.time import datestr_from_millis
+    df = spark.createDataFrame([(1577836800000,)], "ms bigint")
+    row = df.select(datestr_from_millis(F.col("ms"), "America/Los_Angeles").alias("s"),
+                    datestr_from_millis(F.col("ms")).alias("u")).first()
+    assert (row.s, row.u) == ("2019-12-31 16:00:00", "2020-01-01 00:00:00")
+    assert retail.day_range_millis("2019-12-31", "America/Los_Angeles") == \
+        (1577779200000, 1577865599999)
+    # 2014-03-09 is 23 hours long in Los Angeles.
+    first, last = retail.day_range_millis("2014-03-09", "America/Los_Angeles")
+    assert last - first + 1 == 23 * 3600 * 1000
+    _store(spark, scratch, [(1, 1577836800000, 1, "COMPLETE")], [(1, 1, 1, 1, 2.5, 2.5)])
+    assert retail.orders_on_day(spark, scratch, "2019-12-31", "America/Los_Angeles").first().n == 1
+    assert retail.orders_on_day(spark, scratch, "2019-12-31").first().n == 0
