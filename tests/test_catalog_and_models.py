@@ -97,3 +97,17 @@ def test_recommendations_reach_five_for_heavy_raters(spark, sf001):
         F.coalesce(F.col("n"), F.lit(0)) < F.least(F.lit(5), F.lit(items) - F.col("r")))
     assert short.count() == 0
     assert recs.join(rated, ["cust_id", "prod_id"]).count() == 0
+
+
+def test_product_sentiment_share(spark, sf001, scratch):
+    path = f"{scratch}/model"
+    models.train_sentiment_model(spark, sf001, path)
+    shares = models.product_sentiment_share(spark, sf001, model_path=path)
+    rows = shares.collect()
+    assert rows and all(0.0 <= r.positive_share <= 1.0 for r in rows)
+    lines = ratings.ratings(spark, sf001).filter(
+        F.col("message").isNotNull() & F.col("prod_id").isNotNull())
+    from millrace.sources.tables import read_table
+    products = read_table(spark, sf001, "store_products", ["product_id"])
+    expected = lines.join(products, lines.prod_id == products.product_id).count()
+    assert sum(r.n_messages for r in rows) == expected
