@@ -16,6 +16,8 @@ from pyspark.sql import SparkSession
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    # AQE merges small shuffle partitions up to this size and splits skewed ones.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
@@ -29,8 +31,11 @@ def build_session(master: str | None = None, app_name: str = "millrace",
                   extra_conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings these jobs assume.
 
-    ``shuffle_partitions`` should be sized so one shuffle partition holds
-    roughly 128-256 MB at the target scale; AQE coalesces small ones.
+    ``shuffle_partitions`` is the starting number of shuffle partitions: size
+    it for the largest shuffle (its bytes / 256 MB, e.g. tens of thousands
+    for a 100 TB line table); AQE then merges partitions of smaller shuffles
+    and splits skewed ones. Input splits follow
+    ``spark.sql.files.maxPartitionBytes`` (128 MB by default).
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
