@@ -11,9 +11,10 @@ Conventions shared by every job here:
   Parquet scan as a pushed filter.
 - Revenue sums subtotals rounded half-up to cents as decimals, so no
   partitioning can change the total.
-- Joins carry no broadcast hints: the catalogue tables are broadcast by
-  Spark's size check (and AQE at run time) while they are small, and fall
-  back to sort-merge joins when they are not.
+- Joins carry no unconditional broadcast hints: the catalogue tables are
+  broadcast by Spark's size check (and AQE at run time) while they are
+  small, and fall back to sort-merge joins when they are not; one day's
+  orders are broadcast only after a count shows they are few.
 
 Each job is a function of ``(spark, data_dir)`` returning a DataFrame. Where
 a DuckDB statement can state the expected result over the same tables, it
@@ -25,7 +26,7 @@ from __future__ import annotations
 import datetime as dt
 from zoneinfo import ZoneInfo
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.money import cents, dollars
@@ -80,7 +81,7 @@ def completed_order_ids(spark: SparkSession, data_dir: str, day: str | None = No
     return raw.filter(cond).select("order_id").distinct()
 
 
-def households(customers: DataFrame, with_city: bool) -> DataFrame:
+def households(with_city: bool) -> Column:
     """Address string per customer: street, [city,] state and zip joined by spaces;
     NULL when any part is NULL. Exact text: no trimming or case folding."""
     parts = ["customer_street", *(["customer_city"] if with_city else []),
@@ -123,8 +124,8 @@ def household_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct postal addresses, once without and once with the city."""
     customers = read_table(spark, data_dir, "store_customers")
     return customers.agg(
-        F.count_distinct(households(customers, False)).alias("n_without_city"),
-        F.count_distinct(households(customers, True)).alias("n_with_city"))
+        F.count_distinct(households(False)).alias("n_without_city"),
+        F.count_distinct(households(True)).alias("n_with_city"))
 
 
 HOUSEHOLD_COUNT_SQL = """
@@ -141,14 +142,14 @@ def approx_household_count(spark: SparkSession, data_dir: str) -> DataFrame:
     (relative error about 0.4%; one pass, no shuffle of the addresses)."""
     customers = read_table(spark, data_dir, "store_customers")
     return customers.agg(
-        approx_distinct(households(customers, False)).alias("n_without_city"),
-        approx_distinct(households(customers, True)).alias("n_with_city"))
+        approx_distinct(households(False)).alias("n_without_city"),
+        approx_distinct(households(True)).alias("n_with_city"))
 
 
 def household_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Households (full address with city) shared by two or more customers."""
     customers = read_table(spark, data_dir, "store_customers")
-    keyed = customers.select(households(customers, True).alias("household"), "customer_id")
+    keyed = customers.select(households(True).alias("household"), "customer_id")
     return (keyed.filter(F.col("household").isNotNull())
             .groupBy("household")
             .agg(F.count("*").alias("n_customers"),
