@@ -86,7 +86,7 @@ def loyalty_order_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
         "line_id", "cust_id", F.posexplode("order_ids").alias("position", "order_id"))
     listed = members.filter(F.col("order_id").isNotNull())
     statuses = (read_table(spark, data_dir, "store_orders", ["order_id", "order_status"])
-                .distinct())
+                .groupBy("order_id").agg(F.min("order_status").alias("order_status")))
     return (listed.join(statuses, "order_id", "left")
             .select("line_id", "cust_id", F.col("position").cast("int"), "order_id",
                     "order_status"))

@@ -56,9 +56,17 @@ def order_lines(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 
 
 def orders(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """Distinct orders (copies share an id) with the given columns."""
-    cols = ["order_id", *[c for c in columns if c != "order_id"]]
-    return read_table(spark, data_dir, "store_orders", cols).distinct()
+    """One row per order id with the given columns.
+
+    Rows sharing an order id are exact copies, so any copy's values serve;
+    grouping by the id (rather than ``distinct`` on all columns) leaves the
+    result hash-partitioned by the id, so a later join on it needs no
+    second shuffle of the orders.
+    """
+    cols = [c for c in columns if c != "order_id"]
+    raw = read_table(spark, data_dir, "store_orders", ["order_id", *cols])
+    return raw.groupBy("order_id").agg(*[F.min(c).alias(c) for c in cols]) if cols \
+        else raw.select("order_id").distinct()
 
 
 def day_range_millis(day: str, zone: str = "UTC") -> tuple[int, int]:
@@ -566,11 +574,11 @@ def daily_completed_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     raw = read_table(spark, data_dir, "store_orders", ["order_id", "order_date", "order_status"])
     done = (raw.filter((F.col("order_status") == F.lit(COMPLETE)) & F.col("order_date").isNotNull())
-            .select("order_id", utc_date_from_millis(F.col("order_date")).alias("day"))
-            .distinct())
+            .groupBy("order_id")
+            .agg(F.min(utc_date_from_millis(F.col("order_date"))).alias("day")))
     lines = order_lines(spark, data_dir, "order_item_order_id", "order_item_subtotal")
     joined = lines.join(done, lines.order_item_order_id == done.order_id)
-    per_order = joined.groupBy("day", "order_id").agg(
+    per_order = joined.groupBy("order_id", "day").agg(
         F.sum(cents(F.col("order_item_subtotal"))).alias("revenue"))
     return per_order.groupBy("day").agg(
         F.count("*").alias("n_orders"),
@@ -624,7 +632,7 @@ def customer_completed_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_table(spark, data_dir, "store_orders",
                      ["order_id", "order_customer_id", "order_status"])
     done = (raw.filter(F.col("order_status") == F.lit(COMPLETE))
-            .select("order_id", F.col("order_customer_id").alias("customer_id")).distinct())
+            .groupBy("order_id").agg(F.min("order_customer_id").alias("customer_id")))
     lines = order_lines(spark, data_dir, "order_item_order_id", "order_item_subtotal")
     per_order = lines.groupBy("order_item_order_id").agg(
         F.sum(cents(F.col("order_item_subtotal"))).alias("revenue"))
@@ -673,10 +681,9 @@ def monthly_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     per month."""
     raw = read_table(spark, data_dir, "store_orders", ["order_id", "order_date", "order_status"])
     done = (raw.filter((F.col("order_status") == F.lit(COMPLETE)) & F.col("order_date").isNotNull())
-            .select("order_id",
-                    F.date_format(utc_date_from_millis(F.col("order_date")), "yyyy-MM")
-                    .alias("month"))
-            .distinct())
+            .groupBy("order_id")
+            .agg(F.min(F.date_format(utc_date_from_millis(F.col("order_date")), "yyyy-MM"))
+                 .alias("month")))
     lines = order_lines(spark, data_dir, "order_item_order_id", "order_item_subtotal")
     monthly = (lines.join(done, lines.order_item_order_id == done.order_id)
                .groupBy("month").agg(F.sum(cents(F.col("order_item_subtotal"))).alias("revenue")))
