@@ -77,3 +77,20 @@ def test_prepared_tables_join_without_exchange(spark, sf001):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert plan.count("Exchange") == 1
     assert rows == sorted(map(tuple, retail.daily_completed_revenue(spark, sf001).collect()))
+
+
+def test_broadcast_only_after_the_size_check(spark):
+    from millrace.operators.rows import broadcast_if_small
+    big = spark.range(0, 1000).withColumnRenamed("id", "k")
+    small = spark.range(0, 10).withColumnRenamed("id", "k")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        checked = big.join(broadcast_if_small(small, max_rows=100), "k")
+        refused = big.join(broadcast_if_small(small, max_rows=5), "k")
+        assert "BroadcastHashJoin" in physical_plan(checked)
+        assert "BroadcastHashJoin" not in physical_plan(refused)
+        assert checked.count() == refused.count() == 10
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
