@@ -16,13 +16,16 @@ from millrace.functions.text import (
     words,
 )
 from millrace.functions.time import (
+    datestr_from_millis,
+    local_ntz_from_millis,
     utc_date_from_millis,
     utc_datestr_from_millis,
     utc_ntz_from_millis,
 )
 
 __all__ = [
-    "INTEGER_TEXT", "WORD_PATTERN", "cents", "dollars", "initial", "letter_bucket",
+    "INTEGER_TEXT", "WORD_PATTERN", "cents", "datestr_from_millis", "dollars", "initial",
+    "letter_bucket", "local_ntz_from_millis",
     "null_marker", "strict_integer", "strict_integer_or_fail", "strip_trailing_tabs",
     "sum_cents", "tab_fields", "utc_date_from_millis", "utc_datestr_from_millis",
     "utc_ntz_from_millis", "words",
