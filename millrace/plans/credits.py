@@ -264,6 +264,27 @@ FROM (SELECT {_FIELDS_SQL} AS f FROM credit_lines) WHERE len(f) >= 2 GROUP BY f[
 """
 
 
+def credit_title_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Film titles written in more than one way that differ only in case or trailing
+    spaces: one row per written variant with ``title`` (lower-cased, trailing spaces
+    removed), ``movie`` (the variant as written) and its number of well-formed lines.
+    A data-quality report to review before treating the variants as one title."""
+    credits = well_formed_credits(credit_lines(spark, data_dir))
+    per_variant = (credits.groupBy("movie").agg(F.count("*").alias("n_credits"))
+                   .withColumn("title", F.lower(F.rtrim(F.col("movie")))))
+    shared = (per_variant.groupBy("title").agg(F.count("*").alias("variants"))
+              .filter(F.col("variants") > 1))
+    return per_variant.join(shared, "title").select("title", "movie", "n_credits")
+
+
+CREDIT_TITLE_VARIANTS_SQL = f"""
+WITH v AS (SELECT movie, count(*) AS n_credits, lower(rtrim(movie)) AS title
+           FROM ({_WELL_FORMED_SQL}) GROUP BY movie)
+SELECT title, movie, n_credits FROM v
+WHERE title IN (SELECT title FROM v GROUP BY title HAVING count(*) > 1)
+"""
+
+
 def movie_cast_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credits and distinct actors per title."""
     credits = well_formed_credits(credit_lines(spark, data_dir))
