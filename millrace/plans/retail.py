@@ -709,3 +709,43 @@ SELECT month, CAST(revenue AS DOUBLE) AS revenue,
        CAST(revenue - lag(revenue) OVER (ORDER BY month) AS DOUBLE) AS change
 FROM m
 """
+
+
+def late_order_dates(spark: SparkSession, data_dir: str, radius: int = 50,
+                     min_days_early: int = 7) -> DataFrame:
+    """Orders dated well before the orders with nearby ids (late arrivals).
+
+    For each order with a date, its neighbours are the orders whose id is
+    within ``radius`` of its own. An order is listed when its UTC date is at
+    least ``min_days_early`` days before the median date of its neighbours:
+    ``order_id, order_day, neighbour_day, days_early``.
+
+    The neighbourhood is a range join done as an equi-join: every order has a
+    home block of ids ``2 * radius`` wide, and as a candidate neighbour it is
+    also copied into the adjacent block on the side it is nearer to. An order
+    meets each neighbour exactly once, in its own home block, and is compared
+    with at most ``4 * radius`` candidates, whatever the data.
+    """
+    placed = (orders(spark, data_dir, "order_date")
+              .filter(F.col("order_date").isNotNull())
+              .select("order_id", utc_date_from_millis(F.col("order_date")).alias("day")))
+    width = 2 * radius
+    block = F.floor(F.col("order_id") / width)
+    homes = placed.withColumn("block", block)
+    offset = F.col("order_id") - block * width
+    near = homes.unionByName(
+        placed.withColumn("block", F.when(offset < radius, block - 1).otherwise(block + 1)))
+    a, b = homes.alias("a"), near.alias("b")
+    pairs = a.join(b, (F.col("a.block") == F.col("b.block"))
+                   & (F.abs(F.col("a.order_id") - F.col("b.order_id")) <= radius)
+                   & (F.col("a.order_id") != F.col("b.order_id")))
+    neighbour_days = pairs.select(F.col("a.order_id").alias("order_id"),
+                                  F.col("a.day").alias("order_day"),
+                                  F.unix_date(F.col("b.day")).alias("neighbour"))
+    summary = neighbour_days.groupBy("order_id", "order_day").agg(
+        F.percentile_approx("neighbour", 0.5, 10_000).alias("median"))
+    listed = summary.select(
+        "order_id", "order_day",
+        F.date_from_unix_date(F.col("median")).alias("neighbour_day"),
+        (F.col("median") - F.unix_date(F.col("order_day"))).alias("days_early"))
+    return listed.filter(F.col("days_early") >= min_days_early)

@@ -198,3 +198,26 @@ def test_costar_counts_against_brute_force(spark, sf001):
     assert set(got) == set(exact)
     for actor, n in exact.items():
         assert abs(got[actor] - n) <= max(1, 0.05 * n)
+
+
+def test_late_order_dates_against_brute_force(spark, sf001):
+    import bisect
+    import datetime as dt
+    import math
+    rows = retail.orders(spark, sf001, "order_date").filter(
+        F.col("order_date").isNotNull()).collect()
+    days = {r.order_id: (dt.date(1970, 1, 1) + dt.timedelta(days=r.order_date // 86_400_000))
+            for r in rows}
+    ids = sorted(days)
+    expected = {}
+    for oid in ids:
+        lo, hi = bisect.bisect_left(ids, oid - 50), bisect.bisect_right(ids, oid + 50)
+        near = sorted(days[i].toordinal() for i in ids[lo:hi] if i != oid)
+        if not near:
+            continue
+        median = near[math.ceil(0.5 * len(near)) - 1]
+        early = median - days[oid].toordinal()
+        if early >= 7:
+            expected[oid] = early
+    got = {r.order_id: r.days_early for r in retail.late_order_dates(spark, sf001).collect()}
+    assert got == expected and got
