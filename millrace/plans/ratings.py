@@ -143,3 +143,26 @@ UNION ALL
 SELECT 2, 'ratings_2013.txt', count(*), CAST(sum(rating) AS BIGINT) FROM ({_RATINGS_SQL})
 WHERE source_file IN ('ratings_2012.txt', 'ratings_2013.txt')
 """
+
+
+def customer_rating_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer and posted month (``yyyy-MM``): ratings given (1-5 stars), their mean,
+    and the share that are positive (4 or 5 stars), to follow how a customer's
+    ratings change over time. Lines without a customer, a posted time or a valid
+    rating are left out."""
+    parsed = ratings(spark, data_dir).filter(
+        F.col("cust_id").isNotNull() & F.col("posted").isNotNull()
+        & F.col("rating").between(1, 5))
+    return (parsed.groupBy("cust_id", F.date_format("posted", "yyyy-MM").alias("month"))
+            .agg(F.count("*").alias("n_ratings"),
+                 F.avg("rating").alias("avg_rating"),
+                 F.avg((F.col("rating") >= 4).cast("int")).alias("positive_share")))
+
+
+CUSTOMER_RATING_ACTIVITY_SQL = f"""
+SELECT cust_id, strftime(posted, '%Y-%m') AS month, count(*) AS n_ratings,
+       avg(rating) AS avg_rating, avg(CASE WHEN rating >= 4 THEN 1 ELSE 0 END) AS positive_share
+FROM ({_RATINGS_SQL})
+WHERE cust_id IS NOT NULL AND posted IS NOT NULL AND rating BETWEEN 1 AND 5
+GROUP BY 1, 2
+"""
