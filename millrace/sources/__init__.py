@@ -1,10 +1,17 @@
 """Readers, parsers and writers for raw line tables, text files and catalog tables."""
 
-from millrace.sources.delimited import parse_loyalty, parse_ratings, rating_failure
+from millrace.sources.delimited import (
+    parse_delimited,
+    parse_loyalty,
+    parse_ratings,
+    rating_failure,
+)
 from millrace.sources.records import (
     credit_line_reason,
     credit_records,
     dated_credits,
+    read_records,
+    split_records,
     well_formed_credits,
 )
 from millrace.sources.sinks import (
@@ -21,7 +28,8 @@ from millrace.sources.weblog import matching_log_lines, parse_access_log, read_a
 
 __all__ = [
     "credit_line_reason", "credit_records", "dated_credits", "matching_log_lines",
-    "parse_access_log", "parse_loyalty", "parse_ratings", "rating_failure",
+    "parse_access_log", "parse_delimited", "parse_loyalty", "parse_ratings", "rating_failure",
+    "read_records", "split_records",
     "read_access_log_files", "read_alphabetic", "read_lines", "read_table",
     "read_tsv_pairs", "table_path", "well_formed_credits", "write_alphabetic",
     "write_formatted", "write_quarantine", "write_tsv",

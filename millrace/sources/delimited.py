@@ -47,16 +47,8 @@ def rating_raw_fields(value: Column) -> Column:
 
 
 def _rating_values(fields: Column) -> list[Column]:
-    def field(i: int) -> Column:
-        return null_marker(F.get(fields, i))
-
-    return [
-        parse_datetime_ntz(field(0)),
-        strict_integer(field(1), "bigint"),
-        strict_integer(field(2), "bigint"),
-        strict_integer(field(3), "tinyint"),
-        field(4),
-    ]
+    return [typed_field(null_marker(F.get(fields, i)), f.dataType)
+            for i, f in enumerate(RATINGS_SCHEMA.fields)]
 
 
 def parse_rating_fields(fields: Column) -> list[Column]:
@@ -150,24 +142,56 @@ def _regex_literal(sep: str) -> str:
     return "".join("\\" + ch if ch in r"\^$.|?*+()[]{}" else ch for ch in sep)
 
 
-def parse_loyalty(lines: DataFrame, value_col: str = "value",
-                  keep: tuple[str, ...] = ("line_id",), field_sep: str = "|") -> DataFrame:
-    """Loyalty export lines to the nested eight-column layout (plus ``keep`` columns)."""
+# ---------------------------------------------------- schema-driven parsing --
+
+_INTEGER_TYPES = {T.ByteType: "tinyint", T.ShortType: "smallint", T.IntegerType: "int",
+                  T.LongType: "bigint"}
+
+
+def typed_field(text: Column, data_type: T.DataType, item_sep: str = ",",
+                key_sep: str = ":") -> Column:
+    """Parse one text field (already ``\\N``-mapped) into ``data_type``; bad input is NULL.
+
+    Integers must be a sign and digits that fit the type; timestamps are
+    ``yyyy-MM-dd HH:mm:ss`` without zone; maps, arrays and structs split their
+    items on ``item_sep`` (and map keys on ``key_sep``).
+    """
+    kind = type(data_type)
+    if kind is T.StringType:
+        return text
+    if kind in _INTEGER_TYPES:
+        return strict_integer(text, _INTEGER_TYPES[kind])
+    if kind is T.TimestampNTZType:
+        return parse_datetime_ntz(text)
+    if kind in (T.DoubleType, T.FloatType):
+        return text.try_cast(data_type.simpleString())
+    if kind is T.MapType and isinstance(data_type.keyType, T.StringType) \
+            and isinstance(data_type.valueType, T.StringType):
+        return parse_string_map(text, item_sep, key_sep)
+    if kind is T.ArrayType and type(data_type.elementType) in _INTEGER_TYPES:
+        return parse_integer_array(text, item_sep, _INTEGER_TYPES[type(data_type.elementType)])
+    if kind is T.StructType and all(type(f.dataType) in _INTEGER_TYPES for f in data_type.fields):
+        names = tuple(f.name for f in data_type.fields)
+        return parse_integer_struct(text, names, item_sep).cast(data_type.simpleString())
+    raise NotImplementedError(f"no text parser for {data_type.simpleString()}")
+
+
+def parse_delimited(lines: DataFrame, schema: T.StructType, field_sep: str,
+                    item_sep: str = ",", key_sep: str = ":", value_col: str = "value",
+                    keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed columns of ``schema`` from delimited lines, generated from the schema.
+
+    Fields are taken in order; missing ones and ``\\N`` are NULL, extra ones
+    are dropped. Collections use ``item_sep`` and ``key_sep``.
+    """
     fields = F.split(F.col(value_col), _regex_literal(field_sep))
     staged = lines.select(*keep, fields.alias("_f"))
+    return staged.select(*keep, *[
+        typed_field(null_marker(F.get(F.col("_f"), i)), f.dataType, item_sep, key_sep)
+        .alias(f.name) for i, f in enumerate(schema.fields)])
+
 
-    def field(i: int) -> Column:
-        return null_marker(F.get(F.col("_f"), i))
-
-    return staged.select(
-        *keep,
-        strict_integer(field(0), "bigint").alias("cust_id"),
-        field(1).alias("fname"),
-        field(2).alias("lname"),
-        field(3).alias("email"),
-        field(4).alias("level"),
-        parse_string_map(field(5)).alias("phone"),
-        parse_integer_array(field(6)).alias("order_ids"),
-        parse_integer_struct(field(7), ("min", "max", "avg", "total"))
-        .cast(ORDER_VALUE_TYPE).alias("order_value"),
-    )
+def parse_loyalty(lines: DataFrame, value_col: str = "value",
+                  keep: tuple[str, ...] = ("line_id",), field_sep: str = "|") -> DataFrame:
+    """Loyalty export lines to the nested eight-column layout (plus ``keep`` columns)."""
+    return parse_delimited(lines, LOYALTY_SCHEMA, field_sep, ",", ":", value_col, keep)

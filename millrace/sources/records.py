@@ -12,11 +12,12 @@ and a field-count policy decides what happens to malformed lines:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.parse import strict_integer
 from millrace.functions.text import tab_fields
+from millrace.sources.text import read_lines
 
 CREDIT_COLUMNS = ("actor", "movie", "year")
 
@@ -25,36 +26,52 @@ def _fields_as_columns(fields: Column, names=CREDIT_COLUMNS) -> list[Column]:
     return [F.get(fields, i).alias(name) for i, name in enumerate(names)]
 
 
-def credit_records(lines: DataFrame, on_malformed: str = "drop",
-                   value_col: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
-    """Split credit lines into ``actor, movie, year`` text columns.
+def split_records(lines: DataFrame, columns: tuple[str, ...], on_malformed: str = "drop",
+                  value_col: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Split tab-separated lines (trailing tabs removed) into text ``columns``.
 
-    ``keep`` names input columns (such as ``line_id``) carried through.
+    ``on_malformed`` decides what happens to a line whose field count is not
+    ``len(columns)``; ``keep`` names input columns (such as ``line_id``)
+    carried through.
     """
+    expected = len(columns)
     fields = tab_fields(F.col(value_col))
     carried = [F.col(c) for c in keep]
     if on_malformed == "drop":
         staged = lines.select(*carried, fields.alias("_fields"))
-        return (staged.filter(F.size("_fields") == 3)
-                .select(*keep, *_fields_as_columns(F.col("_fields"))))
+        return (staged.filter(F.size("_fields") == expected)
+                .select(*keep, *_fields_as_columns(F.col("_fields"), columns)))
     if on_malformed == "keep":
-        return lines.select(*carried, *_fields_as_columns(fields))
+        return lines.select(*carried, *_fields_as_columns(fields, columns))
     if on_malformed == "fail":
         has_id = "line_id" in lines.columns
         extra = [F.col("line_id").alias("_line_id")] if has_id else []
         staged = lines.select(*carried, *extra, F.col(value_col), fields.alias("_fields"))
-        bad = F.size("_fields") != 3
+        bad = F.size("_fields") != expected
         where = (F.concat(F.lit("line "), F.col("_line_id").cast("string"), F.lit(": "))
                  if has_id else F.lit(""))
-        message = F.concat(F.lit("malformed credit line (expected 3 tab-separated fields), "),
-                           where, F.col(value_col))
+        message = F.concat(
+            F.lit(f"malformed credit line (expected {expected} tab-separated fields), "),
+            where, F.col(value_col))
         # A filter is never pruned away, so every line is checked even when
         # the caller only counts rows.
         checked = staged.filter(F.when(bad, F.raise_error(message)).otherwise(F.lit(True)))
-        return checked.select(*keep, *_fields_as_columns(F.col("_fields")))
+        return checked.select(*keep, *_fields_as_columns(F.col("_fields"), columns))
     raise ValueError(f"on_malformed must be drop, keep or fail, not {on_malformed!r}")
 
 
+def credit_records(lines: DataFrame, on_malformed: str = "drop",
+                   value_col: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Split credit lines into ``actor, movie, year`` text columns."""
+    return split_records(lines, CREDIT_COLUMNS, on_malformed, value_col, keep)
+
+
+def read_records(spark: SparkSession, paths, columns: tuple[str, ...],
+                 on_malformed: str = "drop", recursive: bool = False) -> DataFrame:
+    """Tab-separated text files (no header, no quoting) as text ``columns``."""
+    return split_records(read_lines(spark, paths, recursive), columns, on_malformed)
+
+
 def credit_line_reason(value: Column) -> Column:
     """Why the per-year count cannot use a line: ``field_count``, ``bad_year`` or NULL."""
     fields = tab_fields(value)

@@ -357,3 +357,30 @@ def test_explicit_zone_for_dates_and_days(spark, scratch):
     _store(spark, scratch, [(1, 1577836800000, 1, "COMPLETE")], [(1, 1, 1, 1, 2.5, 2.5)])
     assert retail.orders_on_day(spark, scratch, "2019-12-31", "America/Los_Angeles").first().n == 1
     assert retail.orders_on_day(spark, scratch, "2019-12-31").first().n == 0
+
+
+def test_generic_tab_records_from_files(spark, scratch):
+    import os
+    from millrace.sources.records import read_records
+    os.makedirs(f"{scratch}/staged/deeper", exist_ok=True)
+    with open(f"{scratch}/staged/a.tsv", "w", encoding="utf-8") as f:
+        f.write("Oak, Ada\t3\n\t1\t\nbad\n")
+    with open(f"{scratch}/staged/deeper/b.tsv", "w", encoding="utf-8") as f:
+        f.write("de Lune, Bo\t2\n")
+    rows = read_records(spark, f"{scratch}/staged", ("actor", "n"), recursive=True).collect()
+    assert sorted(tuple(r) for r in rows) == [("", "1"), ("Oak, Ada", "3"), ("de Lune, Bo", "2")]
+
+
+def test_schema_driven_delimited_parse(spark):
+    from pyspark.sql import types as T
+    from millrace.sources.delimited import parse_delimited
+    schema = T.StructType([
+        T.StructField("id", T.LongType()), T.StructField("tags", T.ArrayType(T.IntegerType())),
+        T.StructField("attrs", T.MapType(T.StringType(), T.StringType())),
+        T.StructField("score", T.DoubleType()), T.StructField("note", T.StringType())])
+    lines = lines_df(spark, ["7;1/2/x;a=1/b;2.5;hi", "\\N;;;oops", "8"])
+    rows = parse_delimited(lines, schema, ";", "/", "=", keep=("line_id",)) \
+        .orderBy("line_id").collect()
+    assert tuple(rows[0])[1:] == (7, [1, 2, None], {"a": "1", "b": None}, 2.5, "hi")
+    assert tuple(rows[1])[1:] == (None, [], {}, None, None)
+    assert tuple(rows[2])[1:] == (8, None, None, None, None)
