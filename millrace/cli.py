@@ -3,6 +3,7 @@
     python -m millrace list
     python -m millrace run top_products /data/warehouse --show 10
     python -m millrace run cast_lists /data/warehouse --output /data/out/cast --format parquet
+    python -m millrace run daily_completed_revenue /data/warehouse --explain
 
 Submitted with ``spark-submit`` the session takes the cluster's settings;
 run directly it starts a local session.
@@ -53,6 +54,8 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--show", type=int, default=20, help="rows to print (no --output)")
     run.add_argument("--output", help="write the result here instead of printing it")
     run.add_argument("--format", default="parquet", help="output format (parquet, json, ...)")
+    run.add_argument("--explain", action="store_true",
+                     help="print the formatted physical plan before running")
     args = parser.parse_args(argv)
 
     jobs = available_jobs()
@@ -64,6 +67,8 @@ def main(argv: list[str] | None = None) -> None:
         parser.error(f"unknown job {args.job!r}; see 'millrace list'")
     spark = build_session(app_name=f"millrace-{args.job}")
     result = jobs[args.job](spark, args.data_dir)
+    if args.explain:
+        result.explain("formatted")
     if args.output:
         result.write.format(args.format).save(args.output)
     else:
