@@ -17,7 +17,8 @@ def create_table(spark: SparkSession, name: str, schema: T.StructType,
     """An empty table with the given (flat or nested) schema."""
     if replace:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.createDataFrame([], schema).write.format("parquet").saveAsTable(name)
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet")
 
 
 def save_table(df: DataFrame, name: str, mode: str = "overwrite") -> None:
