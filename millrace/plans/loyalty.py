@@ -145,7 +145,9 @@ def loyalty_merge_latest(spark: SparkSession, data_dir: str,
     """Upsert the export into a table keyed by ``cust_id``: each member keeps the
     line with the largest ``line_id``. Re-running with the same lines changes nothing."""
     parsed = loyalty(spark, data_dir).filter(F.col("cust_id").isNotNull())
-    name = table or f"{store_database(spark)}.loyalty_current"
+    # Without a target, the export is merged into a new table of its own, so members
+    # of another export never mix in.
+    name = table or f"{job_database(spark, 'loyalty_merge')}.loyalty_current"
     upsert_latest(spark, name, parsed, "cust_id", "line_id")
     return spark.table(name).select("cust_id", "line_id", *LOYALTY_FIELDS[1:])
 

@@ -36,8 +36,10 @@ def test_ratings_load_counts(spark, sf0001):
 
 
 def test_merge_latest_is_idempotent(spark, sf0001):
-    first = sorted(map(str, loyalty.loyalty_merge_latest(spark, sf0001).collect()))
-    again = sorted(map(str, loyalty.loyalty_merge_latest(spark, sf0001).collect()))
+    from millrace.session import job_database
+    table = f"{job_database(spark, 'merge_test')}.members"
+    first = sorted(map(str, loyalty.loyalty_merge_latest(spark, sf0001, table).collect()))
+    again = sorted(map(str, loyalty.loyalty_merge_latest(spark, sf0001, table).collect()))
     assert first == again
     assert len(first) == loyalty.loyalty(spark, sf0001).filter(
         F.col("cust_id").isNotNull()).select("cust_id").distinct().count()
