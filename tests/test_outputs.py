@@ -57,3 +57,20 @@ def test_cast_list_file(spark, sf001, scratch):
 def test_formatted_log_file(spark, sf001, scratch):
     rendered = weblog.formatted_log_export(spark, sf001, out_dir=f"{scratch}/log")
     assert sorted(file_lines(f"{scratch}/log")) == sorted(r.line for r in rendered.collect())
+
+
+def test_word_count_folders(spark, sf001, scratch):
+    back = text.word_counts(spark, sf001, out_dir=f"{scratch}/words")
+    folders = sorted(glob.glob(f"{scratch}/words/bucket=*"))
+    assert folders and all(file_lines(f) for f in folders)
+    seen = 0
+    for folder in folders:
+        bucket = int(folder.rsplit("=", 1)[1])
+        words = [line.rsplit("\t", 1)[0] for line in file_lines(folder)]
+        assert words == sorted(words, key=utf8)
+        for word in words:
+            first = word[0]
+            expected = ord(first) - 96 if "a" <= first <= "z" else 0
+            assert bucket == expected, (bucket, word)
+        seen += len(words)
+    assert seen == back.count()
