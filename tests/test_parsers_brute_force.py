@@ -6,8 +6,11 @@ import os
 import re
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from millrace.plans import loyalty
+from millrace.sources.delimited import parse_loyalty as loyalty_parser
 
 INT = re.compile(r"[+-]?[0-9]+")
 
@@ -59,3 +62,21 @@ def test_loyalty_parse_matches_plain_python(spark, data_root, folder):
                list(row.order_ids) if row.order_ids is not None else None,
                tuple(row.order_value) if row.order_value is not None else None)
         assert got == parse_line(raw[row.line_id]), raw[row.line_id]
+
+
+# Random export lines built from the separators and awkward values (made up for the test).
+_ITEM = st.sampled_from(["", "1", "-2", "x", "\\N", "HOME", "home", "555-0100", "2147483648",
+                         "9223372036854775808", "a:b", ":", "K:", ":v", "É"])
+_LINE = st.lists(st.one_of(_ITEM, st.sampled_from(["|", ",", ":"])), max_size=25).map("".join)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(values=st.lists(_LINE, min_size=1, max_size=80))
+def test_loyalty_parse_random_lines(spark, values):
+    lines = spark.createDataFrame(list(enumerate(values)), "line_id bigint, value string")
+    for row in loyalty_parser(lines).collect():
+        got = (row.cust_id, row.fname, row.lname, row.email, row.level,
+               dict(row.phone) if row.phone is not None else None,
+               list(row.order_ids) if row.order_ids is not None else None,
+               tuple(row.order_value) if row.order_value is not None else None)
+        assert got == parse_line(values[row.line_id]), repr(values[row.line_id])
