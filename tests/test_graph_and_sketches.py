@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
 import random
 from collections import defaultdict, deque
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from millrace.operators.graph import connected_components, distances_from
@@ -184,7 +187,9 @@ def test_sessions_stitch_across_buckets(spark):
         assert got == brute_sessions(rows, 1800)
 
 
-def test_costar_counts_against_brute_force(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_costar_counts_against_brute_force(spark, data_root, folder):
+    sf001 = os.path.join(data_root, folder)
     pairs = [tuple(r) for r in graph.actor_memberships(spark, sf001).distinct().collect()]
     by_movie = defaultdict(set)
     for actor, movie in pairs:
