@@ -205,7 +205,9 @@ def test_costar_counts_against_brute_force(spark, data_root, folder):
         assert abs(got[actor] - n) <= max(1, 0.05 * n)
 
 
-def test_late_order_dates_against_brute_force(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_late_order_dates_against_brute_force(spark, data_root, folder):
+    sf001 = os.path.join(data_root, folder)
     import bisect
     import datetime as dt
     import math
