@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import re
+from decimal import ROUND_HALF_UP, Decimal
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from millrace.functions.money import dollars
 from millrace.functions.parse import strict_integer
 from millrace.functions.text import letter_bucket, tab_fields, words
 
@@ -53,3 +55,18 @@ def test_expressions_match_python(spark, lines):
         assert list(row.words) == re.findall(r"[A-Za-z0-9_]+", line), repr(line)
         assert row.bucket == py_bucket(line), repr(line)
         assert row.number == py_strict_int(line), repr(line)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(amounts=st.lists(st.decimals(min_value=-10**9, max_value=10**9, places=3,
+                                    allow_nan=False, allow_infinity=False),
+                        min_size=1, max_size=50))
+def test_dollars_match_python(spark, amounts):
+    amounts = amounts + [Decimal("-0.004"), Decimal("-0.005"), Decimal("0.005")]
+    df = spark.createDataFrame([(i, str(a)) for i, a in enumerate(amounts)], "i int, a string")
+    got = [r.s for r in df.select("i", dollars(F.col("a").cast("decimal(18,3)")).alias("s"))
+           .orderBy("i").collect()]
+    cents = [Decimal(a).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP) for a in amounts]
+    # A value that rounds to zero is written without a sign.
+    want = ["$" + str(abs(c) if c == 0 else c) for c in cents]
+    assert got == want
