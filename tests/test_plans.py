@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from millrace.plans import credits, loyalty, ratings, retail, text, weblog
+from millrace.plans import credits, graph, loyalty, ratings, retail, text, weblog
 
 LAZY_JOBS = [
     (retail, "customer_search"), (retail, "customer_count"), (retail, "household_count"),
@@ -12,6 +12,8 @@ LAZY_JOBS = [
     (retail, "orders_on_day"), (retail, "revenue_on_day"), (retail, "daily_completed_revenue"),
     (retail, "top_products_per_state"), (retail, "order_lines_per_status"),
     (retail, "customer_completed_revenue"), (retail, "monthly_revenue_growth"),
+    (retail, "late_order_dates"), (graph, "actor_costar_counts"),
+    (credits, "credit_title_variants"), (ratings, "customer_rating_activity"),
     (credits, "cast_lists_compact"), (credits, "movie_cast_size"),
     (credits, "actor_average_weight"), (credits, "credit_line_validation"),
     (ratings, "ratings_table"), (ratings, "product_rating_summary"),
