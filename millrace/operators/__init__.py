@@ -12,17 +12,23 @@ from millrace.operators.catalog import (
     rename_table,
     save_table,
 )
-from millrace.operators.graph import connected_components, distances_from
+from millrace.operators.graph import connected_components, distances_from, link_components
 from millrace.operators.lists import joined_lists
 from millrace.operators.merge import latest_per_key, upsert_latest
-from millrace.operators.rows import broadcast_if_small, distinct_by_key, top_k, top_k_per_group
+from millrace.operators.rows import (
+    broadcast_if_small,
+    distinct_by_key,
+    numbered,
+    top_k,
+    top_k_per_group,
+)
 from millrace.operators.sessions import sessionize
 from millrace.operators.sketch import approx_distinct, approx_quantiles, misra_gries
 
 __all__ = [
     "append_rows", "approx_distinct", "approx_quantiles", "broadcast_if_small",
     "connected_components", "create_table", "describe_columns", "distances_from",
-    "distinct_by_key", "drop_table", "joined_lists", "latest_per_key", "list_tables",
-    "misra_gries", "refresh", "register_external_text", "rename_column", "rename_table",
+    "distinct_by_key", "drop_table", "joined_lists", "latest_per_key", "link_components", "list_tables",
+    "misra_gries", "numbered", "refresh", "register_external_text", "rename_column", "rename_table",
     "save_table", "sessionize", "top_k", "top_k_per_group", "upsert_latest",
 ]

@@ -1,92 +1,111 @@
-"""Graph search over membership tables: vertices linked when they share a group.
+"""Graph search over link tables and membership tables.
 
 The film graph links two actors when both are credited on one title. It is
-kept as a bipartite membership table ``(vertex, group)`` instead of an actor
-pair list: a title with ``m`` actors is ``m`` rows, not ``m^2`` pairs, so a
-hot title cannot blow up the data.
-
-Both searches iterate joins and aggregations until nothing changes. Each
-round's result is checkpointed to the session's checkpoint folder, which
-cuts the lineage (the plan stays small) and lets a lost executor's work be
-re-read instead of recomputed from the first round.
+kept as a membership table ``(vertex, group)`` instead of an actor pair list:
+a title with ``m`` actors is ``m`` rows, not ``m^2`` pairs, so a hot title
+cannot blow up the data.
+
+The searches iterate joins and aggregations until nothing is left to do. Each
+step is written to the shared work folder and read back. That cuts the lineage,
+and every join then has two plain inputs, so adaptive execution splits a hot
+vertex or a hot title over several tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.session import work_root
+from millrace.session import materialise
+
 
+def _shuffled_rank(vertex: Column, turn: int) -> Column:
+    """Vertices in an order that is random and new each turn, yet reproducible."""
+    return F.struct(F.xxhash64(F.lit(turn), vertex).alias("rank"), vertex.alias("v"))
 
-def _memberships(df: DataFrame, vertex: str, group: str) -> DataFrame:
-    return df.select(F.col(vertex).alias("v"), F.col(group).alias("g")).distinct()
 
+def link_components(links: DataFrame, left: str, right: str) -> DataFrame:
+    """``vertex, component, size`` for every vertex that has a link to another.
 
-def connected_components(df: DataFrame, vertex: str, group: str,
-                         max_rounds: int = 200) -> DataFrame:
-    """``vertex, component, size``: component is the smallest vertex of its component.
+    ``component`` is the smallest vertex reachable. Links have no direction;
+    repeated links, self-links and links with a null end are ignored.
 
-    Min-label propagation through the groups (vertex -> group -> vertex),
-    followed each round by one pointer jump (a vertex adopts its label's
-    label), which roughly halves the number of rounds on long chains.
-    Converges when no label decreases; ``max_rounds`` only guards against a
-    bug, it does not truncate a correct run.
+    Each turn every vertex merges into the lowest vertex among itself and its
+    neighbours, in an order drawn anew, and then into that vertex's own choice.
+    Links are rewritten between the merged vertices and those inside one are
+    dropped. A random order keeps chains of choices short, so a constant share
+    of the vertices goes each turn, whatever the shape of the graph.
     """
-    spark = df.sparkSession
-    work_root(spark)
-    members = _memberships(df, vertex, group).checkpoint()
-    labels = members.select("v").distinct().withColumn("label", F.col("v")).checkpoint()
-
-    for _ in range(max_rounds):
-        group_min = (members.join(labels, "v")
-                     .groupBy("g").agg(F.min("label").alias("label")))
-        spread = (members.join(group_min, "g")
-                  .groupBy("v").agg(F.min("label").alias("label")))
-        jumped = (spread.alias("a")
-                  .join(spread.alias("b"), F.col("a.label") == F.col("b.v"))
-                  .select(F.col("a.v").alias("v"),
-                          F.least(F.col("a.label"), F.col("b.label")).alias("label")))
-        new_labels = jumped.checkpoint()
-        changed = (new_labels.alias("n").join(labels.alias("o"), "v")
-                   .filter(F.col("n.label") < F.col("o.label")).limit(1).count())
-        labels = new_labels
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-
-    sizes = labels.groupBy("label").agg(F.count("*").alias("size"))
-    return (labels.join(sizes, "label")
-            .select(F.col("v").alias(vertex), F.col("label").alias("component"), "size"))
-
-
-def distances_from(df: DataFrame, vertex: str, group: str, source: str,
-                   max_rounds: int = 10_000) -> DataFrame:
+    open_links = materialise(
+        links.select(F.col(left).alias("a"), F.col(right).alias("b"))
+        .filter(F.col("a") != F.col("b")).distinct(), "links")
+    labels = open_links.select(F.col("a").alias("vertex"), F.col("a").alias("root")).limit(0)
+    turn = 0
+    while not open_links.isEmpty():
+        both = open_links.unionByName(open_links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        choice = materialise(
+            both.groupBy("a").agg(F.min(_shuffled_rank(F.col("b"), turn)).alias("low"))
+            .select("a", F.least("low", _shuffled_rank(F.col("a"), turn))["v"].alias("to")),
+            "choices")
+        merged = materialise(
+            choice.alias("x").join(choice.alias("y"), F.col("x.to") == F.col("y.a"))
+            .select(F.col("x.a").alias("a"), F.col("y.to").alias("to")), "merged")
+        if turn == 0:
+            labels = merged.select(F.col("a").alias("vertex"), F.col("to").alias("root"))
+        else:
+            labels = (labels.join(merged, F.col("root") == F.col("a"), "left")
+                      .select("vertex", F.coalesce("to", "root").alias("root")))
+        open_links = materialise(
+            open_links.join(merged.select("a", F.col("to").alias("from_a")), "a")
+            .join(merged.select(F.col("a").alias("b"), F.col("to").alias("from_b")), "b")
+            .filter(F.col("from_a") != F.col("from_b"))
+            .select(F.col("from_a").alias("a"), F.col("from_b").alias("b")).distinct(), "links")
+        turn += 1
+    labels = materialise(labels, "labels")
+    roots = materialise(labels.groupBy("root").agg(
+        F.min("vertex").alias("component"), F.count("*").alias("size")), "roots")
+    return labels.join(roots, "root").select("vertex", "component", "size")
+
+
+def connected_components(df: DataFrame, vertex: str, group: str) -> DataFrame:
+    """``vertex, component, size`` where vertices are linked by sharing a group.
+
+    ``component`` is the smallest vertex of the component. A group is kept as a
+    star: each member is linked to the group's smallest vertex only.
+    """
+    members = materialise(
+        df.select(F.col(vertex).alias("v"), F.col(group).alias("g")).distinct(), "members")
+    hubs = materialise(members.groupBy("g").agg(F.min("v").alias("hub")), "hubs")
+    found = link_components(members.join(hubs, "g"), "v", "hub")
+    return (members.select("v").distinct()
+            .join(found, F.col("v") == F.col("vertex"), "left")
+            .select(F.col("v").alias(vertex), F.coalesce("component", "v").alias("component"),
+                    F.coalesce("size", F.lit(1)).alias("size")))
+
+
+def distances_from(df: DataFrame, vertex: str, group: str, source: str) -> DataFrame:
     """``vertex, distance``: fewest links from ``source`` for every reachable vertex.
 
-    Breadth-first search one level per round: the frontier's groups not yet
-    expanded, then their vertices not yet reached. Groups are expanded once,
-    so a large title is scanned in one round only. Empty when the source has
-    no membership.
+    Breadth-first search, one level per turn: the groups of the last level that
+    are not yet expanded, then their vertices that are not yet reached. Each
+    group and each vertex is written once, with its level. Empty when the source
+    has no membership.
     """
-    spark = df.sparkSession
-    work_root(spark)
-    members = _memberships(df, vertex, group).checkpoint()
-    frontier = (members.filter(F.col("v") == F.lit(source)).select("v").distinct()
-                .withColumn("distance", F.lit(0)).checkpoint())
-    reached = frontier
-    expanded = members.limit(0).select("g")
-    level = 0
-    while frontier.limit(1).count() > 0:
-        level += 1
-        if level > max_rounds:
-            raise RuntimeError(f"search did not finish in {max_rounds} rounds")
-        groups = (frontier.join(members, "v").select("g").distinct()
-                  .join(expanded, "g", "left_anti")).checkpoint()
-        expanded = expanded.unionByName(groups).checkpoint()
-        frontier = (groups.join(members, "g").select("v").distinct()
-                    .join(reached, "v", "left_anti")
-                    .withColumn("distance", F.lit(level))).checkpoint()
-        reached = reached.unionByName(frontier).checkpoint()
-    return reached.select(F.col("v").alias(vertex), F.col("distance").cast("int").alias("distance"))
+    members = materialise(
+        df.select(F.col(vertex).alias("v"), F.col(group).alias("g")).distinct(), "members")
+    levels = [materialise(members.filter(F.col("v") == F.lit(source)).select("v").distinct()
+                          .withColumn("distance", F.lit(0)), "level")]
+    expanded: list[DataFrame] = []
+    while not levels[-1].isEmpty():
+        groups = levels[-1].join(members, "v").select("g").distinct()
+        if expanded:
+            groups = groups.join(reduce(DataFrame.unionByName, expanded), "g", "left_anti")
+        expanded.append(materialise(groups, "expanded"))
+        reached = reduce(DataFrame.unionByName, levels).select("v")
+        levels.append(materialise(
+            expanded[-1].join(members, "g").select("v").distinct()
+            .join(reached, "v", "left_anti").withColumn("distance", F.lit(len(levels))), "level"))
+    return (reduce(DataFrame.unionByName, levels)
+            .select(F.col("v").alias(vertex), "distance"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -82,6 +82,20 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/millrace/runs/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def materialise(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once below the work root and return a scan of the written table.
+
+    This cuts the lineage at a copy that every executor can read, so a lost
+    executor never costs a rerun of earlier steps. The scan also knows its
+    size in bytes: a join broadcasts it only below Spark's own limit
+    (``spark.sql.autoBroadcastJoinThreshold``), and otherwise shuffles two
+    plain inputs, whose hot keys adaptive execution can split.
+    """
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def job_database(spark: SparkSession, prefix: str) -> str:
     """Create a database of its own for a job, stored under the work root."""
     name = f"{prefix}_{uuid.uuid4().hex[:10]}"
