@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.llm.texts import annotate
+from millrace.llm.texts import annotate, utf8
 from millrace.operators.graph import link_components
 from millrace.session import materialise
 from millrace.sources.tables import read_table
@@ -59,7 +59,7 @@ def fingerprint(text: bytes, words: int) -> int:
 
 def fingerprints(docs: DataFrame, doc_id: str, text: str, words: int) -> DataFrame:
     """``doc_id, fingerprint`` (a long) of every row; a null text counts as empty."""
-    return annotate(docs, doc_id, text, {"fingerprint": "long"},
+    return annotate(docs, [doc_id], utf8(text), {"fingerprint": "long"},
                     lambda: lambda utf8: (fingerprint(utf8, words),))
 
 

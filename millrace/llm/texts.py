@@ -1,4 +1,4 @@
-"""One Python result per text, computed in Arrow batches.
+"""Python results per text, computed in Arrow batches.
 
 Texts travel as UTF-8 bytes, which most operators can search and split without
 decoding them. Splitting bytes on white space (``bytes.split()``) breaks at
@@ -25,25 +25,26 @@ def utf8(text: str) -> Column:
     return F.coalesce(F.col(text), F.lit("")).cast("binary")
 
 
-def annotate(df: DataFrame, key: str, text: str, fields: dict[str, str],
+def annotate(df: DataFrame, keep: list[str], payload: Column, fields: dict[str, str],
              make: Callable[[], Callable[[bytes], tuple]]) -> DataFrame:
-    """``key`` and the ``fields`` that a function of the text returns, one row per row of ``df``.
+    """The columns in ``keep`` and the ``fields`` that a function of the payload returns.
 
-    ``make`` runs once per task and returns that function, so tables and automata
-    are built or opened once. Other columns of ``df``, whatever their names, are
-    not read. ``fields`` maps names to the types in :data:`ARROW_TYPES`.
+    ``payload`` is a binary column. ``make`` runs once per task and returns that
+    function, so tables and automata are built or opened once. Other columns of ``df``,
+    whatever their names, are not read. ``fields`` maps names to the types in
+    :data:`ARROW_TYPES`. One row comes out for each row of ``df``.
     """
     types = [ARROW_TYPES[kind] for kind in fields.values()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         describe = make()
         for batch in batches:
-            rows = [describe(value.as_py()) for value in batch.column(1)]
+            rows = [describe(value.as_py()) for value in batch.column(len(keep))]
             columns = zip(*rows) if rows else [[]] * len(types)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *(pa.array(c, t) for c, t in zip(columns, types))],
-                [key, *fields])
+                [*batch.columns[:len(keep)], *(pa.array(c, t) for c, t in zip(columns, types))],
+                [*keep, *fields])
 
-    key_type = df.select(key).schema[0].dataType.simpleString()
-    schema = ", ".join([f"`{key}` {key_type}", *(f"`{n}` {t}" for n, t in fields.items())])
-    return df.select(F.col(key), utf8(text).alias("utf8")).mapInArrow(run, schema)
+    kept = [f"`{f.name}` {f.dataType.simpleString()}" for f in df.select(*keep).schema]
+    schema = ", ".join([*kept, *(f"`{name}` {kind}" for name, kind in fields.items())])
+    return df.select(*keep, payload.alias("payload")).mapInArrow(run, schema)
