@@ -63,6 +63,8 @@ def _repeated_words(windows: Column) -> Column:
 def measures(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     """``doc_id`` and every measure that a rule can bound, one row per row of ``docs``.
 
+    ``doc_id`` can be any column, a struct of the whole row too.
+
     Words end at white space. A null text has no words. ``n_dup_lines`` counts lines
     with a word that equal an earlier line; ``n_repeat_words`` counts words inside
     three-word windows that the text has twice or more. Shares are 0 for a text
@@ -115,6 +117,12 @@ def failed_rules(rules: list[Rule]) -> Column:
     return F.array_compact(F.array(*map(failed, rules)))
 
 
+def keep_good(docs: DataFrame, text: str, rules: list[Rule] = RULES) -> DataFrame:
+    """The rows of ``docs`` whose text passes every rule, with all their columns."""
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(text).alias("text"))
+    return measures(rows, "row", "text").filter(F.size(failed_rules(rules)) == 0).select("row.*")
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures and verdict of every document. The base check asks for 50 words, at most
     half of them in repeated windows; ``kept`` needs that and every other rule."""

@@ -147,6 +147,16 @@ def near_copies(docs: DataFrame, doc_id: str, text: str, words: int, max_bits: i
         "component_id")
 
 
+def drop_copies(docs: DataFrame, doc_id: str, text: str, words: int, max_bits: int) -> DataFrame:
+    """The rows of ``docs`` without near copies: of each linked group the smallest id stays.
+
+    Rows that repeat that id stay too, and so do rows without an id.
+    """
+    copies = materialise(near_copies(docs, doc_id, text, words, max_bits)
+                         .filter(F.col(doc_id) != F.col("component_id")).select(doc_id), "copies")
+    return docs.join(copies, doc_id, "left_anti").select(*docs.columns)
+
+
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of near-identical documents: 4-word shingles, at most 4 differing bits."""
     docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
