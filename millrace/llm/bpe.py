@@ -14,8 +14,7 @@ import re
 import tempfile
 import uuid
 from array import array
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,14 +24,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm.lexicon import Lexicon, compile_lexicon
-from millrace.llm.texts import annotate, utf8
+from millrace.llm.texts import annotate
 from millrace.sources.tables import read_table
 
 # How byte-level vocabularies cut a text before merging.
 PIECE = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-# A space next to other white space, or at either end, does not separate two words.
-OPEN_SPACE = re.compile(r" \s|\s |^ | $")
+OTHER_SPACE = [chr(c) for c in range(0x3001) if c != 0x20 and regex.match(r"\s", chr(c))]
+# A longer piece is merged by whole passes.
+LONG_PIECE = 500
 
 
 def byte_characters() -> dict[int, str]:
@@ -61,25 +61,84 @@ class Vocabulary:
         for token, i in self.special.items():
             self.tokens[i] = token.encode()
         self.byte_ids = [ids[characters[b]] for b in range(256)]
-        self.merges = {}
-        for rank, pair in enumerate(spec["model"]["merges"]):
-            left, right = pair.split(" ") if isinstance(pair, str) else pair
-            self.merges[ids[left], ids[right]] = (rank, ids[left + right])
+        pairs = [p.split(" ") if isinstance(p, str) else p for p in spec["model"]["merges"]]
+        self.ranks = {(ids[left], ids[right]): rank for rank, (left, right) in enumerate(pairs)}
+        self.merged = [ids[left + right] for left, right in pairs]
+        # The same as sorted arrays, to look up many pairs at once.
+        keys = np.array([a * len(self.tokens) + b for a, b in self.ranks], np.int64)
+        self._pair_ranks = np.argsort(keys)
+        self._pairs = keys[self._pair_ranks]
+        self._merged = np.array(self.merged, np.uint32)
+        self._byte_ids = np.array(self.byte_ids, np.uint32)
         self.splits = re.compile("|".join(
             re.escape(t) for t in sorted(self.special, key=len, reverse=True)) or r"(?!)")
 
     def merge(self, piece: bytes) -> list[int]:
-        """Ids of one piece: the pair that ranks first is merged, until none is left."""
-        ids, none = [self.byte_ids[b] for b in piece], (len(self.merges), -1)
+        """Ids of one piece: the first pair of the lowest rank is merged, until none is left."""
+        ids = [self.byte_ids[b] for b in piece]
+        if len(ids) > LONG_PIECE:
+            return self._merge_passes(ids)
+        rank_of, none = self.ranks.get, len(self.merged)
+        ranks = [rank_of(pair, none) for pair in zip(ids, ids[1:])]
+        while ranks and (best := min(ranks)) < none:
+            at = ranks.index(best)
+            ids[at:at + 2] = [self.merged[best]]
+            del ranks[at]
+            if at:
+                ranks[at - 1] = rank_of((ids[at - 1], ids[at]), none)
+            if at < len(ranks):
+                ranks[at] = rank_of((ids[at], ids[at + 1]), none)
+        return ids
+
+    def merge_all(self, pieces: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
+        """Many pieces with their packed ids. Pieces of one length are merged side by side:
+        each step merges one pair in every piece that has a pair left."""
+        by_length: dict[int, list[bytes]] = {}
+        for piece in pieces:
+            by_length.setdefault(len(piece), []).append(piece)
+        for length, group in by_length.items():
+            if length > LONG_PIECE // 10:
+                yield from ((p, array("I", self.merge(p)).tobytes()) for p in group)
+                continue
+            left = np.arange(len(group))
+            ids = self._byte_ids[np.frombuffer(b"".join(group), np.uint8)].reshape(-1, length)
+            ranks = self._ranks(ids[:, :-1], ids[:, 1:])
+            while len(left):
+                best = ranks.min(axis=1, initial=len(self.merged))
+                done = best == len(self.merged)
+                for i, row in zip(left[done].tolist(), ids[done]):
+                    yield group[i], row.tobytes()
+                left, ids, ranks, best = left[~done], ids[~done], ranks[~done], best[~done]
+                if not len(left):
+                    break
+                rows, at = np.arange(len(left)), ranks.argmin(axis=1)
+                after = np.arange(ids.shape[1] - 1) > at[:, None]
+                ids = np.where(after, ids[:, 1:], ids[:, :-1])
+                ids[rows, at] = self._merged[best]
+                ranks = np.where(after[:, :-1], ranks[:, 1:], ranks[:, :-1])
+                for side in (at - 1, at):
+                    real = (side >= 0) & (side < ranks.shape[1])
+                    r, c = rows[real], side[real]
+                    ranks[r, c] = self._ranks(ids[r, c], ids[r, c + 1])
+
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Ranks of pairs; the number of merges where there is none."""
+        keys = left.astype(np.int64) * len(self.tokens) + right
+        at = np.minimum(np.searchsorted(self._pairs, keys), len(self._pairs) - 1)
+        return np.where(self._pairs[at] == keys, self._pair_ranks[at], len(self.merged))
+
+    def _merge_passes(self, ids: list[int]) -> list[int]:
+        """The same with all places of a pair merged in one pass: a merge only makes pairs
+        that rank later, so none of them could have come first."""
+        none = len(self.merged)
         while len(ids) > 1:
-            pairs = [self.merges.get(pair, none) for pair in zip(ids, ids[1:])]
-            best = min(pairs)
-            if best is none:
+            ranks = [self.ranks.get(pair, none) for pair in zip(ids, ids[1:])]
+            if (best := min(ranks)) == none:
                 break
             merged, at = [], 0
             while at < len(ids):
-                hit = at < len(pairs) and pairs[at] is best
-                merged.append(best[1] if hit else ids[at])
+                hit = at < len(ranks) and ranks[at] == best
+                merged.append(self.merged[best] if hit else ids[at])
                 at += 1 + hit
             ids = merged
         return ids
@@ -91,21 +150,32 @@ class Vocabulary:
 class Encoder(dict):
     """Packed ids of words, each looked up in the lexicon or merged when first met.
 
-    The ids of up to ``most`` words are remembered.
+    Ids are remembered and forgotten once there are more than ``most`` words.
     """
 
-    def __init__(self, vocabulary: Vocabulary, lexicon: Lexicon, most: int = 500_000) -> None:
+    def __init__(self, vocabulary: Vocabulary, lexicon: Lexicon, most: int = 1_000_000) -> None:
         super().__init__()
         self.vocabulary, self.lexicon, self.most = vocabulary, lexicon, most
 
     def __missing__(self, word: str) -> bytes:
-        ids = self.lexicon.get(word.encode())
-        if ids is None:
-            ids = array("I", self.vocabulary.encode(word)).tobytes()
+        self.learn([word])
+        return self[word]
+
+    def learn(self, words: Iterable[str]) -> None:
+        """Encode the words that are not remembered, all at once."""
         if len(self) >= self.most:
             self.clear()
-        self[word] = ids
-        return ids
+        unseen = {}
+        for word in words:
+            if word not in self:
+                ids = self.lexicon.get(word.encode())
+                if ids is None:
+                    unseen[word] = [piece.encode() for piece in PIECE.findall(word)]
+                else:
+                    self[word] = ids
+        packed = dict(self.vocabulary.merge_all(list({p for pieces in unseen.values() for p in pieces})))
+        for word, pieces in unseen.items():
+            self[word] = b"".join([packed[p] for p in pieces])
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian 32-bit numbers. Special tokens in the text count as such."""
@@ -121,28 +191,24 @@ class Encoder(dict):
 
 
 def words_of(text: str) -> list[str]:
-    """The text cut before each space between two words; each is encoded on its own."""
+    """The text cut before each space between two words; each is encoded on its own.
+
+    A space next to other white space, or at either end, does not separate two words;
+    a text with such a space is cut into pieces as the vocabulary does it.
+    """
     if not text:
         return []
-    if OPEN_SPACE.search(text):
-        return PIECE.findall(text)
     first, *others = text.split(" ")
+    if not first or "" in others or any(
+            f" {c}" in text or f"{c} " in text for c in OTHER_SPACE if c in text):
+        return PIECE.findall(text)
     return [first, *[" " + word for word in others]]
 
 
 def frequent_words(docs: DataFrame, text: str, most: int) -> list[str]:
-    """The ``most`` most frequent words of all texts; each task counts before the shuffle."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts: Counter[str] = Counter()
-            for value in batch.column(0):
-                counts.update(words_of(value.as_py()))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(counts, pa.string()), pa.array(counts.values(), pa.int64())], ["word", "n"])
-
-    counted = docs.select(F.coalesce(F.col(text), F.lit("")).alias("text")).mapInArrow(
-        count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [r.word for r in counted.orderBy(F.desc("n"), "word").limit(most).collect()]
+    """The ``most`` most frequent words of all texts, each with the space before it."""
+    words = docs.select(F.explode(F.split(text, " ")).alias("word")).groupBy("word").count()
+    return [" " + r.word for r in words.orderBy(F.desc("count"), "word").limit(most).collect()]
 
 
 def encode(docs: DataFrame, keep: list[str], text: str, vocabulary_file: str,
@@ -164,11 +230,17 @@ def encode(docs: DataFrame, keep: list[str], text: str, vocabulary_file: str,
     spark.sparkContext.addFile(path)
     shared = spark.sparkContext.broadcast(content)
 
-    def make():
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(Vocabulary(shared.value), Lexicon.open(SparkFiles.get(name)))
-        return lambda value: (encoder.encode(value.decode()),)
-
-    return annotate(docs, keep, utf8(text), {"ids": "binary"}, make)
+        for batch in batches:
+            texts = batch.column(len(keep))
+            encoder.learn({word for value in texts for word in words_of(value.as_py())})
+            ids = pa.array([encoder.encode(value.as_py()) for value in texts], pa.binary())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:len(keep)], ids], [*keep, "ids"])
+
+    rows = docs.select(*keep, F.coalesce(F.col(text), F.lit("")).alias("utf8"))
+    kept = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in docs.select(*keep).schema)
+    return rows.mapInArrow(run, kept + "ids binary")
 
 
 def decode(encoded: DataFrame, keep: list[str], ids: str, vocabulary_file: str) -> DataFrame:

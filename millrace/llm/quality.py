@@ -120,7 +120,9 @@ def failed_rules(rules: list[Rule]) -> Column:
 def keep_good(docs: DataFrame, text: str, rules: list[Rule] = RULES) -> DataFrame:
     """The rows of ``docs`` whose text passes every rule, with all their columns."""
     rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(text).alias("text"))
-    return measures(rows, "row", "text").filter(F.size(failed_rules(rules)) == 0).select("row.*")
+    good = F.size(failed_rules(rules)) == 0
+    # A filter would be moved below the measures and compute them again for every rule.
+    return measures(rows, "row", "text").select(F.inline(F.when(good, F.array("row"))))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
