@@ -33,6 +33,8 @@ PIECE = regex.compile(
 OTHER_SPACE = [chr(c) for c in range(0x3001) if c != 0x20 and regex.match(r"\s", chr(c))]
 # A longer piece is merged by whole passes.
 LONG_PIECE = 500
+# Texts whose words are encoded together; bounds the memory of a task.
+TEXTS_AT_ONCE = 2000
 
 
 def byte_characters() -> dict[int, str]:
@@ -153,7 +155,7 @@ class Encoder(dict):
     Ids are remembered and forgotten once there are more than ``most`` words.
     """
 
-    def __init__(self, vocabulary: Vocabulary, lexicon: Lexicon, most: int = 1_000_000) -> None:
+    def __init__(self, vocabulary: Vocabulary, lexicon: Lexicon, most: int = 400_000) -> None:
         super().__init__()
         self.vocabulary, self.lexicon, self.most = vocabulary, lexicon, most
 
@@ -232,7 +234,8 @@ def encode(docs: DataFrame, keep: list[str], text: str, vocabulary_file: str,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(Vocabulary(shared.value), Lexicon.open(SparkFiles.get(name)))
-        for batch in batches:
+        for batch in (b.slice(at, TEXTS_AT_ONCE) for b in batches
+                      for at in range(0, max(1, b.num_rows), TEXTS_AT_ONCE)):
             texts = batch.column(len(keep))
             encoder.learn({word for value in texts for word in words_of(value.as_py())})
             ids = pa.array([encoder.encode(value.as_py()) for value in texts], pa.binary())
