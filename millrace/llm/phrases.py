@@ -28,7 +28,7 @@ ANCHOR_WORDS = 5
 # An anchor in more documents than this is split over several tasks.
 DOCS_PER_TASK = 2000
 # Words of passages that one automaton is compiled from.
-BLOCK_WORDS = 400_000
+BLOCK_WORDS = 60_000
 MIX, SPREAD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 
 
@@ -96,23 +96,26 @@ class _Locator:
         self.window, self.letters, self.automaton = window, {}, ahocorasick.Automaton()
 
     def spell(self, words: bytes) -> str:
-        """One character for each word, the same for equal words only."""
-        letters = self.letters
-        return "".join([letters.get(w) or letters.setdefault(w, chr(self._code(len(letters))))
-                        for w in words.split(b" ")])
+        """Two characters for each word, the same for equal words only.
 
-    @staticmethod
-    def _code(n: int) -> int:
-        return n + 1 if n + 1 < 0xD800 else n + 0x801  # leaves out surrogates
+        A node of the automaton searches its children one by one, so few may follow
+        each character. The first of the two is never below 256 and the second always is,
+        so that matches start at words.
+        """
+        letters = self.letters
+        for word in words.split(b" "):
+            if word not in letters:
+                letters[word] = chr(256 + (len(letters) >> 8)) + chr(len(letters) & 255)
+        return "".join([letters[word] for word in words.split(b" ")])
 
     def first_documents(self, passages: list[tuple]) -> Iterator[tuple]:
         """Each passage with, per window, the first document that has the window."""
         spelled = [self.spell(words) for *_, words in passages]
-        n, known = self.window, set()
+        n, known = 2 * self.window, set()
         for text, (_, _, doc, *_) in zip(spelled, passages):
             if text not in known:
                 known.add(text)
-                for i in range(len(text) - n + 1):
+                for i in range(0, len(text) - n + 1, 2):
                     # A task can hold several parts of an anchor, one after the other.
                     if self.automaton.get(text[i:i + n], doc + 1) > doc:
                         self.automaton.add_word(text[i:i + n], doc)
