@@ -51,12 +51,24 @@ def refresh(spark: SparkSession, name: str) -> None:
     spark.catalog.refreshTable(name)
 
 
+def finish_swap(spark: SparkSession, table: str, staging: str) -> None:
+    """Complete an exchange of tables that stopped after the old table was dropped."""
+    if not spark.catalog.tableExists(table) and spark.catalog.tableExists(staging):
+        spark.sql(f"ALTER TABLE {staging} RENAME TO {table}")
+
+
 def rename_column(spark: SparkSession, table: str, old: str, new: str) -> None:
-    """Rename a column in place: write a renamed copy, drop the old, rename the copy."""
+    """Rename a column in place: write a renamed copy, drop the old, rename the copy.
+
+    A run that was interrupted between the last two steps can be repeated.
+    """
+    staging = f"{table}__renamed"
+    finish_swap(spark, table, staging)
     current = spark.table(table)
+    if old not in current.columns and new in current.columns:
+        return
     if old not in current.columns:
         raise ValueError(f"{table} has no column {old}")
-    staging = f"{table}__renamed"
     spark.sql(f"DROP TABLE IF EXISTS {staging}")
     renamed = current.select(*[F.col(c).alias(new) if c == old else F.col(c)
                                for c in current.columns])

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.operators.catalog import save_table
+from millrace.operators.catalog import finish_swap, save_table
 
 
 def latest_per_key(df: DataFrame, key: str, order_col: str) -> DataFrame:
@@ -25,14 +25,18 @@ def latest_per_key(df: DataFrame, key: str, order_col: str) -> DataFrame:
 
 def upsert_latest(spark: SparkSession, table: str, updates: DataFrame, key: str,
                   order_col: str) -> None:
-    """Merge ``updates`` into ``table`` keeping the latest row per ``key``."""
+    """Merge ``updates`` into ``table`` keeping the latest row per ``key``.
+
+    If an earlier merge stopped while it exchanged the tables, that is completed first.
+    """
+    staging = f"{table}__merging"
+    finish_swap(spark, table, staging)
     if not spark.catalog.tableExists(table):
         save_table(latest_per_key(updates, key, order_col), table)
         return
     current = spark.table(table)
     merged = latest_per_key(current.unionByName(updates.select(*current.columns)),
                             key, order_col)
-    staging = f"{table}__merging"
     spark.sql(f"DROP TABLE IF EXISTS {staging}")
     save_table(merged, staging, mode="errorifexists")
     spark.sql(f"DROP TABLE {table}")

@@ -60,4 +60,4 @@ def broadcast_if_small(df: DataFrame, max_bytes: int = 64 << 20) -> DataFrame:
     """
     written = materialise(df, "join-side")
     size = written._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return F.broadcast(written) if int(size.toString()) <= max_bytes else written
+    return F.broadcast(written) if int(size) <= max_bytes else written

@@ -41,7 +41,7 @@ def write_tsv(df: DataFrame, columns: Sequence[str], path: str, mode: str = "err
 def read_tsv_pairs(spark: SparkSession, path: str, key: str, value: str,
                    value_type: str = "bigint") -> DataFrame:
     """Read ``key<TAB>value`` lines, splitting each line at its last tab."""
-    lines = spark.read.text(path)
+    lines = spark.read.text(path, lineSep="\n")  # a name may hold a carriage return
     split_at = F.length("value") - F.locate("\t", F.reverse(F.col("value")))
     return lines.select(
         F.substring(F.col("value"), F.lit(1), split_at).alias(key),
@@ -67,7 +67,9 @@ def write_alphabetic(df: DataFrame, key: str, value_columns: Sequence[str], path
 def read_alphabetic(spark: SparkSession, path: str, key: str, value: str,
                     value_type: str = "bigint") -> DataFrame:
     """Read folders written by :func:`write_alphabetic` back as ``bucket, key, value``."""
-    lines = spark.read.text(path)
+    lines = spark.read.text(path, lineSep="\n")
+    if "bucket" not in lines.columns:  # nothing was written, so there is no folder to tell it
+        lines = lines.withColumn("bucket", F.lit(None))
     split_at = F.length("value") - F.locate("\t", F.reverse(F.col("value")))
     return lines.select(
         F.col("bucket").cast("int").alias("bucket"),

@@ -12,7 +12,7 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str],
     """One ``value`` row per line of the files under ``paths``.
 
     ``recursive`` also reads files in subfolders at any depth. Compressed
-    files (``.gz`` and the other Hadoop codecs) are decoded by extension and
+    files (``.gz`` and Spark's other codecs) are decoded by extension and
     read in place; a gzip file cannot be split, so it is one task.
     """
     reader = spark.read.format("text")

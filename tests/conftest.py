@@ -39,9 +39,3 @@ def sf0001(data_root) -> str:
 def scratch(tmp_path) -> str:
     """A fresh folder for one test's files."""
     return str(tmp_path)
-
-
-def write_table(spark, folder: str, name: str, rows, schema: str) -> None:
-    """Write a small Parquet table ``<folder>/<name>.parquet`` built by a test."""
-    spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite") \
-        .parquet(os.path.join(folder, f"{name}.parquet"))

@@ -9,7 +9,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from conftest import write_table
+from tables import write_table
 from millrace.functions.money import dollars
 from millrace.functions.text import letter_bucket
 from millrace.functions.time import utc_date_from_millis, utc_datestr_from_millis

@@ -88,8 +88,8 @@ def test_broadcast_only_after_the_size_check(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        checked = big.join(broadcast_if_small(small, max_rows=100), "k")
-        refused = big.join(broadcast_if_small(small, max_rows=5), "k")
+        checked = big.join(broadcast_if_small(small, max_bytes=1 << 20), "k")
+        refused = big.join(broadcast_if_small(small, max_bytes=5), "k")
         assert "BroadcastHashJoin" in physical_plan(checked)
         assert "BroadcastHashJoin" not in physical_plan(refused)
         assert checked.count() == refused.count() == 10
