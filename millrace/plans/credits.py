@@ -6,8 +6,7 @@ so a bad year affects them alone. Text is compared exactly (case, spaces,
 accents and quotes matter) and sorted in binary code-point order.
 
 Actor and title keys are skewed (one actor holds a few percent of all
-lines): every count here is partially aggregated before its shuffle, and
-AQE splits skewed join partitions.
+lines): every count here is partially aggregated before its shuffle.
 """
 
 from __future__ import annotations
