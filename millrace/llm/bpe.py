@@ -155,7 +155,7 @@ class Encoder(dict):
     Ids are remembered and forgotten once there are more than ``most`` words.
     """
 
-    def __init__(self, vocabulary: Vocabulary, lexicon: Lexicon, most: int = 400_000) -> None:
+    def __init__(self, vocabulary: Vocabulary, lexicon: Lexicon, most: int = 300_000) -> None:
         super().__init__()
         self.vocabulary, self.lexicon, self.most = vocabulary, lexicon, most
 
@@ -268,7 +268,9 @@ def document_tokens(spark: SparkSession, data_dir: str,
     """Encode every document and decode it again: token count and digests of both."""
     path = vocabulary_file or default_vocabulary()
     docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
-    both = decode(encode(docs, ["doc_id"], "text", path), ["doc_id", "ids"], "ids", path)
-    return both.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-                       F.sha2("ids", 256).alias("ids_sha256"),
-                       F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
+    encoded = encode(docs, ["doc_id"], "text", path).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), "ids")
+    decoded = decode(encoded, ["doc_id", "n_tokens", "ids_sha256"], "ids", path)
+    return decoded.select("doc_id", "n_tokens", "ids_sha256",
+                          F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))

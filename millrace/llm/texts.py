@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+# Results are handed on in pieces, so that a task never holds those of a large batch.
+ROWS_AT_ONCE = 1000
+
 ARROW_TYPES = {"long": pa.int64(), "double": pa.float64(), "string": pa.string(),
                "binary": pa.binary(), "boolean": pa.bool_()}
 
@@ -38,11 +41,11 @@ def annotate(df: DataFrame, keep: list[str], payload: Column, fields: dict[str,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         describe = make()
-        for batch in batches:
+        for batch in (b.slice(at, ROWS_AT_ONCE) for b in batches
+                      for at in range(0, b.num_rows, ROWS_AT_ONCE)):
             rows = [describe(value.as_py()) for value in batch.column(len(keep))]
-            columns = zip(*rows) if rows else [[]] * len(types)
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:len(keep)], *(pa.array(c, t) for c, t in zip(columns, types))],
+                [*batch.columns[:len(keep)], *(pa.array(c, t) for c, t in zip(zip(*rows), types))],
                 [*keep, *fields])
 
     kept = [f"`{f.name}` {f.dataType.simpleString()}" for f in df.select(*keep).schema]
