@@ -27,8 +27,10 @@ from millrace.sources.tables import read_table
 ANCHOR_WORDS = 5
 # An anchor in more documents than this is split over several tasks.
 DOCS_PER_TASK = 2000
-# Words of passages that one automaton is compiled from.
-BLOCK_WORDS = 60_000
+# Words of passages that one automaton is compiled from, and most words held at once where
+# a single anchor has more.
+BLOCK_WORDS = 5_000
+LONG_BLOCK_WORDS = 200_000
 MIX, SPREAD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 
 
@@ -102,27 +104,27 @@ class _Locator:
         each character. The first of the two is never below 256 and the second always is,
         so that matches start at words.
         """
-        letters = self.letters
-        for word in words.split(b" "):
+        letters, words = self.letters, words.split(b" ")
+        for word in words:
             if word not in letters:
                 letters[word] = chr(256 + (len(letters) >> 8)) + chr(len(letters) & 255)
-        return "".join([letters[word] for word in words.split(b" ")])
+        return "".join([letters[word] for word in words])
 
     def first_documents(self, passages: list[tuple]) -> Iterator[tuple]:
         """Each passage with, per window, the first document that has the window."""
-        spelled = [self.spell(words) for *_, words in passages]
-        n, known = 2 * self.window, set()
-        for text, (_, _, doc, *_) in zip(spelled, passages):
-            if text not in known:
-                known.add(text)
+        n, spelled = 2 * self.window, {}
+        for _, _, doc, *_, words in passages:
+            if words not in spelled:
+                text = spelled[words] = self.spell(words)
                 for i in range(0, len(text) - n + 1, 2):
                     # A task can hold several parts of an anchor, one after the other.
                     if self.automaton.get(text[i:i + n], doc + 1) > doc:
                         self.automaton.add_word(text[i:i + n], doc)
         self.automaton.make_automaton()
-        places = {text: [first for _, first in self.automaton.iter(text)] for text in known}
-        for text, passage in zip(spelled, passages):
-            yield passage, places[text]
+        places = {words: [first for _, first in self.automaton.iter(text)]
+                  for words, text in spelled.items()}
+        for passage in passages:
+            yield passage, places[passage[-1]]
 
 
 FOUND = pa.schema([("doc", pa.int64()), ("row", pa.int64()), ("start", pa.int32()),
@@ -157,9 +159,12 @@ def _locate(passages: DataFrame, window: int) -> DataFrame:
         locator, block, size = _Locator(window), [], 0
         for batch in batches:
             for passage in zip(*(c.to_pylist() for c in batch.columns)):
-                if size > BLOCK_WORDS:
+                # An automaton serves whole anchors; only one with very many words goes on
+                # with the automaton of its earlier passages.
+                new_anchor = bool(block) and passage[:2] != block[-1][:2]
+                if size > (BLOCK_WORDS if new_anchor else LONG_BLOCK_WORDS):
                     yield report(locator, block)
-                    if passage[:2] != block[-1][:2]:
+                    if new_anchor:
                         locator = _Locator(window)
                     block, size = [], 0
                 block.append(passage)
