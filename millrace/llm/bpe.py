@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from millrace.llm.lexicon import Lexicon, compile_lexicon
 from millrace.llm.texts import annotate
+from millrace.session import materialise
 from millrace.sources.tables import read_table
 
 # How byte-level vocabularies cut a text before merging.
@@ -208,9 +209,21 @@ def words_of(text: str) -> list[str]:
 
 
 def frequent_words(docs: DataFrame, text: str, most: int) -> list[str]:
-    """The ``most`` most frequent words of all texts, each with the space before it."""
+    """The ``most`` most frequent words that the texts have twice or more, each with the
+    space before it.
+
+    Words are first tallied by the number of binary digits in their count. That gives a
+    count which all words in question reach, and only those go on to the driver.
+    """
     words = docs.select(F.explode(F.split(text, " ")).alias("word")).groupBy("word").count()
-    return [" " + r.word for r in words.orderBy(F.desc("count"), "word").limit(most).collect()]
+    counts = materialise(words.filter("count > 1"), "word-counts")
+    tally = counts.groupBy(F.length(F.bin("count")).alias("digits")).agg(F.count("*").alias("n"))
+    reached = least = 0
+    for row in tally.orderBy(F.desc("digits")).collect():
+        if reached < most:
+            reached, least = reached + row.n, 2 ** (row.digits - 1)
+    top = counts.filter(F.col("count") >= least).orderBy(F.desc("count"), "word").limit(most)
+    return [" " + r.word for r in top.collect()]
 
 
 def encode(docs: DataFrame, keep: list[str], text: str, vocabulary_file: str,
