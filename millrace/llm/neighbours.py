@@ -4,8 +4,8 @@ Every vector has a list of its nearest known neighbours. Lists start from random
 projections: vectors on the same side of random planes are compared within groups of
 bounded size. Then each vector's neighbours are compared with one another, since
 neighbours of neighbours tend to be close, until the lists stop improving. A sample
-compared with all vectors audits the result; if too few of its links were found,
-further projections are drawn.
+compared with all vectors audits the result; if too few of its vectors' links were
+found, further projections are drawn.
 
 A list that is full of close vectors hides more of them. Such vectors' lists are
 enlarged to their whole group of linked vectors, which is counted block by block
@@ -29,7 +29,9 @@ NEIGHBOURS = 8          # length of a neighbour list
 GROUP = 64              # vectors compared at once
 PROJECTIONS = 10        # groupings drawn at a time
 COUNT_BLOCK = 512       # vectors of a linked group counted at once
-AUDIT_VECTORS = 1000    # most vectors in the audit sample
+AUDIT_VECTORS = 1000    # vectors in the first audit sample
+AUDIT_LINKED = 400      # sampled vectors with links that the audit needs
+AUDIT_BYTES = 16 << 20  # most bytes of vectors sampled at a time
 MIN_GAIN = 0.002        # refinement ends when lists improve by less than this share
 
 
@@ -169,30 +171,53 @@ def _count_links(vectors: DataFrame, groups: DataFrame, kind: str, threshold: fl
             .groupBy("id").agg(F.sum("n_links").alias("n_links")))
 
 
-def _audit(vectors: DataFrame, counts: DataFrame, kind: str, threshold: float) -> float:
-    """Share of a sample's links that were found, from comparing it with all vectors."""
-    sample = vectors.orderBy(F.xxhash64(F.lit("audit"), "id")).limit(AUDIT_VECTORS).select(
-        "id", "packed", "n").collect()
-    if not sample:
-        return 1.0
-    shared = vectors.sparkSession.sparkContext.broadcast(
-        ([r.id for r in sample], [bytes(r.packed) for r in sample]))
+def _linked_sample(vectors: DataFrame, count: int, kind: str, threshold: float) -> DataFrame:
+    """``id, n, others`` of random vectors that are close to a different one.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, packed = shared.value
-        asked, total = _unit(packed, kind), np.zeros(len(ids), np.int64)
-        for batch in batches:
-            if batch.num_rows:
-                close = asked @ _unit(batch.column(0).to_pylist(), kind).T >= threshold
-                total += close @ batch.column(1).to_numpy()
-        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(total)], ["id", "real"])
-
-    real = (vectors.select("packed", "n").mapInArrow(run, "id long, real long")
-            .groupBy("id").agg(F.sum("real").alias("real")))
-    result = (real.join(counts, "id", "left").join(vectors.select("id", "n"), "id")
-              .agg(F.sum(F.col("real") - 1).alias("real"),
-                   F.sum(F.coalesce("n_links", "n") - 1).alias("found")).first())
-    return result["found"] / result["real"] if result["real"] else 1.0
+    ``others`` counts the rows of those different vectors, from a comparison with all.
+    Where few vectors are close to another, more are drawn until enough of them are
+    found or every vector was compared.
+    """
+    spark = vectors.sparkSession
+    place = F.xxhash64(F.lit("audit"), "id")
+    linked: list[tuple[int, int, int]] = []
+    start, share = 0, min(1.0, AUDIT_VECTORS / max(1, count))
+    while len(linked) < AUDIT_LINKED and start < 1 << 64:
+        end = min(1 << 64, start + max(1, int(share * (1 << 64))))
+        sample = vectors.filter(place.between(start - (1 << 63), end - 1 - (1 << 63))).select(
+            "id", "packed", "n").collect()
+        start = end
+        if not sample:
+            continue
+        shared = spark.sparkContext.broadcast(([r.id for r in sample], [bytes(r.packed) for r in sample]))
+
+        def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            ids, packed = shared.value
+            asked, total = _unit(packed, kind), np.zeros(len(ids), np.int64)
+            for batch in batches:
+                if batch.num_rows:
+                    unit, n = _unit(batch.column(0).to_pylist(), kind), batch.column(1).to_numpy()
+                    for i in range(0, len(ids), COUNT_BLOCK):
+                        total[i:i + COUNT_BLOCK] += (asked[i:i + COUNT_BLOCK] @ unit.T >= threshold) @ n
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(total)], ["id", "real"])
+
+        real = dict(vectors.select("packed", "n").mapInArrow(run, "id long, real long")
+                    .groupBy("id").agg(F.sum("real")).collect())
+        shared.unpersist()
+        linked += [(r.id, r.n, real[r.id] - r.n) for r in sample if real[r.id] > r.n]
+        # Larger draws need fewer passes over all vectors, up to what a task can hold.
+        share = min(2 * share, AUDIT_BYTES / len(sample[0].packed) / count)
+    return spark.createDataFrame(linked, "id long, n long, others long")
+
+
+def _recall(sample: DataFrame, counts: DataFrame) -> float:
+    """Share of its links that were found for a sampled vector, on average.
+
+    Each vector weighs the same, so a large group cannot hide that small ones are missed.
+    """
+    found = F.coalesce(F.col("n_links") - F.col("n"), F.lit(0)) / F.col("others")
+    mean = sample.join(counts, "id", "left").agg(F.avg(found)).first()[0]
+    return 1.0 if mean is None else mean
 
 
 def near_vectors(df: DataFrame, vec_id: str, vector: str, threshold: float,
@@ -204,13 +229,14 @@ def near_vectors(df: DataFrame, vec_id: str, vector: str, threshold: float,
     reachable, and ``kept`` marks the row with that id. Rows whose vector is null, empty,
     zero, or has null or non-finite components link with nothing. Ids are whole numbers;
     vectors have one length. Equal vectors are compared once. The search repeats with new
-    projections until the audit finds ``min_recall`` of the links.
+    projections until sampled vectors have ``min_recall`` of their links on average.
     """
     kind = "<f4" if "float" in df.select(vector).schema[0].dataType.simpleString() else "<f8"
     rows = materialise(_pack(df, vec_id, vector, kind), "vector-rows")
     vectors = materialise(rows.filter("packed IS NOT NULL").groupBy("packed").agg(
         F.min("id").alias("id"), F.count("*").alias("n")), "vectors")
     count, draw = vectors.count(), 0
+    sample = _linked_sample(vectors, count, kind, threshold)
     lists = links = None
     while True:
         found = materialise(_first_lists(vectors, kind, draw, count, threshold), "vector-pairs")
@@ -227,7 +253,7 @@ def near_vectors(df: DataFrame, vec_id: str, vector: str, threshold: float,
             found = materialise(_neighbours_of_neighbours(lists, vectors, kind, threshold), "vector-pairs")
         groups = materialise(link_components(links, "a", "b"), "vector-groups")
         counts = materialise(_count_links(vectors, groups, kind, threshold), "vector-counts")
-        if _audit(vectors, counts, kind, threshold) >= min_recall:
+        if _recall(sample, counts) >= min_recall:
             break
         draw += 1
     named = materialise(
