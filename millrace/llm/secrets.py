@@ -3,7 +3,8 @@
 Three patterns find what looks like a credential by its form. Other strings are judged
 by novelty: how many bytes a string adds when its surroundings are compressed with it,
 with a dictionary of common identifiers at hand. Names and words compress well; keys do
-not. Incompressible strings near a telling word are reported too.
+not. Incompressible strings near a telling word are reported too, and so are those that
+go on from a finding: the next line of a key, or the next part of a dotted token.
 """
 
 from __future__ import annotations
@@ -27,6 +28,16 @@ KINDS = ["assign", "access", "hex", "novel"]
 CANDIDATE = re.compile(rb"[A-Za-z0-9+/_=-]{20,}")
 TELLING = re.compile(rb"(?i:auth|bearer|credential|private|signature|session|passphrase|pwd|"
                      rb"access|secret|token|key)")
+# A shorter value, or one without a digit, is judged if a telling word is its name.
+VALUE = re.compile(rb"""[:=]\x20*["']?([A-Za-z0-9+/_-][A-Za-z0-9+/_=-]{7,})""")
+NAME = re.compile(TELLING.pattern + rb"""["']?\x20*\Z""")
+# What stands between the parts of one credential: a line break, perhaps in quoted or
+# escaped text, or a dot.
+BREAK = rb"""(?:(?:\\n)?["',+\x20\t]*\\?\r?\n["'>#*\s]*|\\(?:r\\)?|\.)"""
+GOES_ON = re.compile(BREAK)
+# The last line of a key block can be short; a checksum may follow it.
+LAST_LINE = re.compile(BREAK + rb"([A-Za-z0-9+/=]+(?:\s+=[A-Za-z0-9+/]{4})?)(?=(?:\\[rn]|[\s\"',+>#*])*-----END)")
+KEY_BLOCK = re.compile(rb"PRIVATE KEY[A-Z\x20]*-----\s*(?:[A-Za-z-]+:[^\n]*\n\s*)*")
 CONTEXT_BYTES = 64
 # Share of its own length that a candidate must add to the compressed surroundings.
 MIN_NOVELTY = 0.6
@@ -68,24 +79,40 @@ def find_secrets(text: bytes, dictionary: zstandard.ZstdCompressionDict) -> list
     if b"AKIA" in text:
         found += [(m.start(), 1, m.end()) for m in ACCESS_KEY.finditer(text) if len(m[0]) >= 16]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    known = list(found)
+    for match in VALUE.finditer(text):
+        start, end = match.span(1)
+        if NAME.search(text, max(0, match.start() - CONTEXT_BYTES), match.start()) and \
+                not any(a < end and start < b for a, _, b in found) and \
+                _novelty(text, start, end, dictionary) >= MIN_NOVELTY:
+            found.append((start, 3, end))
+    # Where a string would start that goes on from a finding or opens a key block.
+    sensitive = {m.end() for m in KEY_BLOCK.finditer(text)} if b"PRIVATE KEY" in text else set()
+    sensitive |= {m.end() for _, _, end in found if (m := GOES_ON.match(text, end))}
+    novel = []
     for match in CANDIDATE.finditer(text):
         start, end = match.span()
-        if not (re.search(rb"[0-9]", match[0]) and re.search(rb"[A-Za-z]", match[0])):
+        if start not in sensitive and \
+                not (re.search(rb"[0-9]", match[0]) and re.search(rb"[A-Za-z]", match[0])):
             continue
-        if any(a < end and start < b for a, _, b in known):
+        if any(a < end and start < b for a, _, b in found):
             continue
-        if TELLING.search(text, max(0, start - CONTEXT_BYTES), start) and \
+        if (start in sensitive or TELLING.search(text, max(0, start - CONTEXT_BYTES), start)) and \
                 _novelty(text, start, end, dictionary) >= MIN_NOVELTY:
-            found.append((start, 3, end))
-    return sorted(found)
+            novel.append((start, 3, end))
+            if last := LAST_LINE.match(text, end):
+                found.append((last.start(1), 3, last.end(1)))
+            elif following := GOES_ON.match(text, end):
+                sensitive.add(following.end())
+    return sorted(found + novel)
 
 
 def _spans(text: bytes, found: list[tuple]) -> list[str]:
     """``kind:start:end`` in characters."""
-    def at(byte: int) -> int:
-        return len(text[:byte].decode("utf-8", "replace"))
-    return [f"{KINDS[kind]}:{at(start)}:{at(end)}" for start, kind, end in found]
+    places, last, chars = {}, 0, 0
+    for byte in sorted({byte for start, _, end in found for byte in (start, end)}):
+        chars += len(text[last:byte].decode("utf-8", "replace"))
+        places[byte], last = chars, byte
+    return [f"{KINDS[kind]}:{places[start]}:{places[end]}" for start, kind, end in found]
 
 
 def _dictionary() -> zstandard.ZstdCompressionDict:
