@@ -101,6 +101,19 @@ def test_recommendations_reach_five_for_heavy_raters(spark, sf001):
     assert recs.join(rated, ["cust_id", "prod_id"]).count() == 0
 
 
+def test_recommendations_cover_ids_of_any_size(spark, monkeypatch):
+    customers = [-7, 3, *(2**40 + i for i in range(8))]
+    products = [-1, 2, *(2**33 + i for i in range(10))]
+    rows = [(c, p, 1 + (i * j) % 5) for i, c in enumerate(customers)
+            for j, p in enumerate(products) if (i + j) % 3 == 0]
+    monkeypatch.setattr(models, "ratings", lambda *_: spark.createDataFrame(
+        rows, "cust_id long, prod_id long, rating int"))
+    recs = models.product_recommendations(spark, "").collect()
+    assert sorted(r.cust_id for r in recs) == sorted(customers * 5)
+    assert {r.prod_id for r in recs} <= set(products)
+    assert not {(r.cust_id, r.prod_id) for r in recs} & {(c, p) for c, p, _ in rows}
+
+
 def test_product_sentiment_share(spark, sf001, scratch):
     path = f"{scratch}/model"
     models.train_sentiment_model(spark, sf001, path)
