@@ -149,11 +149,14 @@ def take_mix(docs: DataFrame, doc_id: str, source: str, size: Column, weights: l
 
     Rows that share an id are taken equally often, as often as the luckiest of them.
     """
-    taken = copies(docs, doc_id, source, size, weights, growth).groupBy(
-        F.col(doc_id).alias("_id")).agg(F.max("copies").alias("_copies")).filter("_copies > 0")
-    return (docs.join(materialise(taken, "mix-taken"), F.col(doc_id).eqNullSafe(F.col("_id")))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
-            .select(*docs.columns))
+    taken = materialise(
+        copies(docs, doc_id, source, size, weights, growth).select(F.col(doc_id).alias("key"), "copies")
+        .groupBy("key").agg(F.max("copies").alias("copies")).filter("copies > 0"), "mix-taken")
+    # Under one name, the columns of docs cannot clash with others. The join is the same at
+    # every size: the texts are shuffled once, against a side of ids.
+    packed = docs.select(F.col(doc_id).alias("id"), F.struct("*").alias("row"))
+    return (packed.join(taken.hint("shuffle_hash"), F.col("id").eqNullSafe(F.col("key")))
+            .select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*"))
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

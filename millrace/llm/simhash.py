@@ -1,18 +1,21 @@
 """Near-duplicate texts by SimHash fingerprints.
 
-Two fingerprints are compared only if they could be close. A fingerprint is cut
-into 32 segments of two bits and mapped to the number of set bits in each, a point
-with 32 coordinates from 0 to 2. One changed bit moves the point by one step, so the
-Manhattan distance of two points never exceeds the number of differing bits. If at
-most four bits differ, then the first 16 coordinates differ by at most 2 or the
-other 16 by at most 1. Each fingerprint is therefore entered in the grid cells
-around its two half-points, such that close ones always meet in one; pairs that
-meet are then checked on all 64 bits.
+Two fingerprints are compared only if they could be close. Each half of a fingerprint
+is cut into 16 segments of two bits, once from its first bit and once from its second,
+and mapped to the numbers of set bits in the segments of both cuts. One changed bit
+moves the point by one step in each cut, so the Manhattan distance of two points within
+a cut never exceeds the number of differing bits. If at most four bits differ, the first halves differ by at most two or the second by at most one. A
+fingerprint is therefore entered in the grid cells of its halves and of their one-bit
+changes, such that close ones always meet in one; those that meet are then checked on
+all 64 bits.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +31,10 @@ BYTE_LANES = np.uint64(0x0101010101010101)
 HALF = 0xFFFFFFFF
 EVEN_BITS = 0x55555555
 
+# Comparing within a cell costs its size for each member. Beyond this size it is cheaper
+# to enter its members under all fingerprints that differ in up to two bits.
+CROWDED = 256
+
 
 def fingerprint(text: bytes, words: int) -> int:
     """64-bit SimHash of the text's shingles, as a signed integer.
@@ -63,64 +70,104 @@ def fingerprints(docs: DataFrame, doc_id: str, text: str, words: int) -> DataFra
                     lambda: lambda utf8: (fingerprint(utf8, words),))
 
 
-def _point(bits: Column) -> Column:
+def _counts(half: Column) -> Column:
     """Numbers of set bits in the 16 segments of 32 bits, two bits for each number."""
-    return bits.bitwiseAND(F.lit(EVEN_BITS)) + \
-        F.shiftrightunsigned(bits, 1).bitwiseAND(F.lit(EVEN_BITS))
+    return half.bitwiseAND(F.lit(EVEN_BITS)) + \
+        F.shiftrightunsigned(half, 1).bitwiseAND(F.lit(EVEN_BITS))
+
 
+def _cell(side: int, half: Column) -> Column:
+    """The grid cell of half a fingerprint: its bit counts under both cuts."""
+    rotated = F.shiftrightunsigned(half, 1) + F.shiftleft(half.bitwiseAND(F.lit(1)), 31)
+    return F.xxhash64(F.lit(side), _counts(half), _counts(rotated))
 
-def _steps(half: Column) -> list[Column]:
-    """The points one step away from a half-point; null where a count would leave 0 to 2."""
-    moved = []
-    for shift in range(0, 32, 2):
-        count = F.shiftrightunsigned(half, shift).bitwiseAND(F.lit(3))
-        moved += [F.when(count < 2, half + F.lit(1 << shift)),
-                  F.when(count > 0, half - F.lit(1 << shift))]
-    return moved
+
+def _changed(half: Column) -> Column:
+    """The 32 values that differ from ``half`` in one bit."""
+    return F.array(*[half.bitwiseXOR(F.lit(1 << bit)) for bit in range(32)])
 
 
 def _cells(prints: DataFrame) -> DataFrame:
-    """``cell`` for each grid cell a fingerprint is entered in.
+    """``cell, fp`` for each grid cell a fingerprint is entered in.
 
-    In the first half, points up to two steps apart share one of themselves or their
-    neighbours. In the second, points with an even sum enter their own cell and the
-    others their neighbours' cells, which is enough for points up to one step apart.
+    First halves up to two bits apart share one of themselves or their one-bit changes.
+    Second halves with an even number of set bits enter their own cell and the others
+    those of their changes, which is enough for halves up to one bit apart.
     """
     low, high = F.col("fp").bitwiseAND(F.lit(HALF)), F.shiftrightunsigned("fp", 32)
-    points = prints.select("fp", "n", _point(low).alias("low"), _point(high).alias("high"),
-                           (F.bit_count(high) % 2 == 0).alias("even"))
-    near_low = F.array("low", *_steps(F.col("low")))
-    near_high = F.when(F.col("even"), F.array("high")).otherwise(F.array(*_steps(F.col("high"))))
-    tagged = F.concat(near_low, F.transform(near_high, lambda c: c + F.lit(1 << 40)))
-    return points.select("fp", "n", F.explode(tagged).alias("cell")).filter("cell IS NOT NULL")
+    near_low = F.concat(F.array(low), _changed(low))
+    near_high = F.when(F.bit_count(high) % 2 == 0, F.array(high)).otherwise(_changed(high))
+    return prints.select("fp", F.explode(F.concat(
+        F.transform(near_low, lambda half: _cell(0, half)),
+        F.transform(near_high, lambda half: _cell(1, half)))).alias("cell"))
+
+
+def spanning_links(prints: np.ndarray, max_bits: int) -> Iterator[tuple[int, int]]:
+    """One link fewer than members for each group of ``prints`` that close pairs connect.
+
+    A fingerprint is compared only with those that no link has reached yet.
+    """
+    waiting = prints
+    while len(waiting):
+        reached, waiting = [waiting[0]], waiting[1:]
+        while reached:
+            one = reached.pop()
+            near = np.bitwise_count((waiting ^ one).view(np.uint64)) <= max_bits
+            for other in waiting[near]:
+                yield int(one), int(other)
+            reached.extend(waiting[near])
+            waiting = waiting[~near]
+
+
+def _links_within(cells: DataFrame, max_bits: int) -> DataFrame:
+    """Links ``a, b`` that connect the close fingerprints of each cell."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            links = [link for cell in batch.column(0)
+                     for link in spanning_links(cell.values.to_numpy(zero_copy_only=False), max_bits)]
+            a, b = zip(*links) if links else ((), ())
+            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+    return cells.groupBy("cell").agg(F.sort_array(F.collect_list("fp")).alias("fps")) \
+        .select("fps").mapInArrow(run, "a long, b long")
+
+
+def _links_by_middle(prints: DataFrame) -> DataFrame:
+    """Links ``a, b`` that connect all fingerprints up to four bits apart, without comparing any.
+
+    Two such fingerprints have one between them that differs from both in up to two bits,
+    and all that share one differ in up to four. Each is entered under 2,081 of them,
+    however many are close.
+    """
+    one_bit = F.array(F.lit(0), *[F.lit(1 << bit if bit < 63 else -(1 << 63)) for bit in range(64)])
+    middles = (prints.select("fp", F.posexplode(one_bit).alias("bit", "change"))
+               .select("fp", F.explode(F.transform(
+                   F.slice(one_bit, F.when(F.col("bit") == 0, 1).otherwise(F.col("bit") + 2), F.lit(65)),
+                   lambda other: F.col("fp").bitwiseXOR(F.col("change")).bitwiseXOR(other))).alias("middle")))
+    hubs = middles.groupBy("middle").agg(F.min("fp").alias("hub"), F.count("*").alias("n")).filter("n > 1")
+    return middles.join(hubs, "middle").filter("fp <> hub").select(
+        F.col("fp").alias("a"), F.col("hub").alias("b")).distinct()
 
 
-def close_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
+def close_fingerprints(prints: DataFrame, max_bits: int, crowded: int = CROWDED) -> DataFrame:
     """Links ``a, b`` that connect all fingerprints differing in at most ``max_bits`` bits.
 
-    ``prints`` has distinct ``fp`` and a number of rows ``n``. In each cell the most
-    frequent fingerprint is the hub, and the others are compared with it. Only those
-    too far from the hub are compared with every member, so a dense group of near
-    copies gives a star of links and not all its pairs.
+    ``prints`` has distinct ``fp``. The links of a cell connect its close members without
+    listing their pairs. Members of cells with more than ``crowded`` members are
+    linked by the fingerprints between them, so no cell's work grows with its square.
     """
     if max_bits > GRID_BITS:
         raise ValueError(f"the grid finds fingerprints up to {GRID_BITS} bits apart")
     cells = _cells(prints)
-    hubs = materialise(
-        cells.groupBy("cell").agg(F.max(F.struct("n", "fp")).alias("top"), F.count("*").alias("size"))
-        .filter("size > 1").select("cell", F.col("top.fp").alias("hub")), "simhash-hubs")
-    apart = F.bit_count(F.col("fp").bitwiseXOR(F.col("hub")))
-    members = materialise(
-        cells.join(hubs, "cell").select("cell", "fp", "hub", (apart > max_bits).alias("far")),
-        "simhash-members")
-    to_hub = members.filter("NOT far AND fp <> hub").select(
-        F.col("fp").alias("a"), F.col("hub").alias("b"))
-    rest = members.filter("far").select("cell", F.col("fp").alias("a"))
-    others = members.select("cell", F.col("fp").alias("b"), "far")
-    between = rest.join(others, "cell").filter(
-        (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)
-        & (F.col("a") != F.col("b")) & (~F.col("far") | (F.col("a") < F.col("b"))))
-    return to_hub.unionByName(between.select("a", "b"))
+    shared = materialise(cells.groupBy("cell").agg(F.count("*").alias("size")).filter("size > 1"),
+                         "simhash-cells")
+    members = materialise(cells.join(shared, "cell"), "simhash-members")
+    links = _links_within(members.filter(F.col("size") <= crowded), max_bits)
+    crowd = materialise(members.filter(F.col("size") > crowded).select("fp").distinct(), "simhash-crowd")
+    if crowd.isEmpty():
+        return links
+    between = _links_by_middle(crowd).filter(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)
+    return links.unionByName(between)
 
 
 def near_copies(docs: DataFrame, doc_id: str, text: str, words: int, max_bits: int) -> DataFrame:
@@ -133,8 +180,7 @@ def near_copies(docs: DataFrame, doc_id: str, text: str, words: int, max_bits: i
     """
     rows = materialise(fingerprints(docs, doc_id, text, words).toDF("id", "fp"), "simhash-rows")
     prints = materialise(
-        rows.groupBy("fp").agg(F.min("id").alias("first"), F.count("*").alias("n")),
-        "simhash-prints")
+        rows.groupBy("fp").agg(F.min("id").alias("first")), "simhash-prints")
     found = link_components(close_fingerprints(prints, max_bits), "a", "b")
     grouped = materialise(
         prints.join(found, F.col("fp") == F.col("vertex"), "left")
@@ -148,13 +194,23 @@ def near_copies(docs: DataFrame, doc_id: str, text: str, words: int, max_bits: i
 
 
 def drop_copies(docs: DataFrame, doc_id: str, text: str, words: int, max_bits: int) -> DataFrame:
-    """The rows of ``docs`` without near copies: of each linked group the smallest id stays.
+    """The rows of ``docs`` without near copies: exactly one of each linked group stays.
 
-    Rows that repeat that id stay too, and so do rows without an id.
+    It is the row with the smallest id, missing ids last, and of equal ids the one whose
+    text has the smallest hash. Rows that are equal in both count as copies too.
     """
-    copies = materialise(near_copies(docs, doc_id, text, words, max_bits)
-                         .filter(F.col(doc_id) != F.col("component_id")).select(doc_id), "copies")
-    return docs.join(copies, doc_id, "left_anti").select(*docs.columns)
+    kind = docs.schema[doc_id].dataType
+    # Under one name, the columns of docs cannot clash with others.
+    packed = docs.select(
+        F.struct(F.col(doc_id).isNull().alias("missing"),
+                 F.coalesce(doc_id, F.lit(0).cast(kind)).alias("id"),
+                 F.xxhash64(text).alias("hash")).alias("key"),
+        F.col(text).alias("text"), F.struct("*").alias("row"))
+    copies = near_copies(packed.select("key", "text"), "key", "text", words, max_bits)
+    first = materialise(copies.filter("key = component_id").select("key").distinct(), "simhash-first")
+    # The same join at every size: the texts are shuffled once, against a side of ids.
+    return (packed.select("key", "row").join(first.hint("shuffle_hash"), "key")
+            .dropDuplicates(["key"]).select("row.*"))
 
 
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
