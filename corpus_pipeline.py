@@ -36,9 +36,13 @@ def source_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Encode the texts: packed token ids and their number."""
-    encoded = bpe.encode(docs, ["doc_id", "lang", "source"], "text", bpe.default_vocabulary())
-    return encoded.withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long"))
+    """Encode the texts and decode the ids again: packed token ids, their number and the
+    digest of the text they give back."""
+    vocabulary = bpe.default_vocabulary()
+    encoded = bpe.encode(docs, ["doc_id", "lang", "source"], "text", vocabulary)
+    decoded = bpe.decode(encoded, encoded.columns, "ids", vocabulary)
+    return decoded.select(*encoded.columns, (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                          F.sha2(F.col("text").cast("binary"), 256).alias("text_sha256"))
 
 
 STAGES = [
