@@ -12,7 +12,12 @@ from millrace.operators.catalog import (
     rename_table,
     save_table,
 )
-from millrace.operators.graph import connected_components, distances_from, link_components
+from millrace.operators.graph import (
+    connected_components,
+    distances_from,
+    link_components,
+    two_sided_rank,
+)
 from millrace.operators.lists import joined_lists
 from millrace.operators.merge import latest_per_key, upsert_latest
 from millrace.operators.rows import (
@@ -22,7 +27,7 @@ from millrace.operators.rows import (
     top_k,
     top_k_per_group,
 )
-from millrace.operators.sessions import sessionize
+from millrace.operators.sessions import session_starts, sessionize
 from millrace.operators.sketch import approx_distinct, approx_quantiles, misra_gries
 
 __all__ = [
@@ -30,5 +35,6 @@ __all__ = [
     "connected_components", "create_table", "describe_columns", "distances_from",
     "distinct_by_key", "drop_table", "joined_lists", "latest_per_key", "link_components", "list_tables",
     "misra_gries", "numbered", "refresh", "register_external_text", "rename_column", "rename_table",
-    "save_table", "sessionize", "top_k", "top_k_per_group", "upsert_latest",
+    "save_table", "session_starts", "sessionize", "top_k", "top_k_per_group", "two_sided_rank",
+    "upsert_latest",
 ]

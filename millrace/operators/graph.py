@@ -13,12 +13,13 @@ vertex or a hot title over several tasks.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.session import materialise
+from millrace.session import discard, materialise
 
 
 def _shuffled_rank(vertex: Column, turn: int) -> Column:
@@ -42,7 +43,7 @@ def link_components(links: DataFrame, left: str, right: str) -> DataFrame:
         links.select(F.col(left).alias("a"), F.col(right).alias("b"))
         .filter(F.col("a") != F.col("b")).distinct(), "links")
     labels = open_links.select(F.col("a").alias("vertex"), F.col("a").alias("root")).limit(0)
-    turn = 0
+    turn, used = 0, [open_links]
     while not open_links.isEmpty():
         both = open_links.unionByName(open_links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         choice = materialise(
@@ -62,8 +63,10 @@ def link_components(links: DataFrame, left: str, right: str) -> DataFrame:
             .join(merged.select(F.col("a").alias("b"), F.col("to").alias("from_b")), "b")
             .filter(F.col("from_a") != F.col("from_b"))
             .select(F.col("from_a").alias("a"), F.col("from_b").alias("b")).distinct(), "links")
+        used += [choice, merged, open_links]
         turn += 1
     labels = materialise(labels, "labels")
+    discard(*used)
     roots = materialise(labels.groupBy("root").agg(
         F.min("vertex").alias("component"), F.count("*").alias("size")), "roots")
     return labels.join(roots, "root").select("vertex", "component", "size")
@@ -109,3 +112,49 @@ def distances_from(df: DataFrame, vertex: str, group: str, source: str) -> DataF
             .join(reached, "v", "left_anti").withColumn("distance", F.lit(len(levels))), "level"))
     return (reduce(DataFrame.unionByName, levels)
             .select(F.col("v").alias(vertex), "distance"))
+
+
+def two_sided_rank(links: DataFrame, left: str, right: str, damping: float = 0.85,
+                   tolerance: float = 1e-4) -> tuple[DataFrame, DataFrame]:
+    """Importance of the nodes on both sides of a graph: ``<left>, n_links, score`` and
+    ``<right>, n_links, score``.
+
+    A node's score is ``(1 - damping)`` shared by all nodes, plus ``damping`` times what its
+    neighbours pass on, each an equal part of its own score per link. Repeated links count
+    once. The sides are updated in turn, each from the other's newest scores and a little
+    beyond the value they give (successive over-relaxation). On a two-sided graph this
+    shrinks the error to about a third in every turn. It ends when no score changes by more
+    than ``tolerance`` of itself.
+
+    Links travel as pairs of numbers. Their joins have two written sides, so the links of
+    one hot node are split over several tasks and added up before they are shuffled.
+    """
+    pairs = materialise(links.select(F.col(left).alias("l"), F.col(right).alias("r")).distinct(), "pairs")
+    named = {side: materialise(pairs.groupBy(side).agg(F.count("*").alias("n_links"))
+                               .withColumn("id", F.monotonically_increasing_id()), "nodes") for side in "lr"}
+    edges = materialise(pairs.join(named["l"].select("l", F.col("id").alias("l_id")), "l")
+                        .join(named["r"].select("r", F.col("id").alias("r_id")), "r").select("l_id", "r_id"), "edges")
+    n_nodes = sum(nodes.count() for nodes in named.values())
+    n_edges = edges.count()
+    # Scores are kept per link of their node. In the first state all links pass on the same.
+    state = {side: nodes.select("id", "n_links", F.lit(0.5 / max(n_edges, 1)).alias("part"), F.lit(1.0).alias("change"))
+             for side, nodes in named.items()}
+    beyond = 2 / (1 + math.sqrt(1 - damping ** 2))
+    change = 1.0 if n_edges else 0.0
+    while change > tolerance:
+        for side, other in ("rl", "lr"):
+            given = (edges.join(state[other].select(F.col("id").alias(f"{other}_id"), "part"), f"{other}_id")
+                     .groupBy(F.col(f"{side}_id").alias("id")).agg(F.sum("part").alias("given")))
+            fresh = ((1 - damping) / n_nodes + damping * F.col("given")) / F.col("n_links")
+            before = state[side]
+            state[side] = materialise(
+                before.drop("change").join(given, "id").select(
+                    "id", "n_links", (F.col("part") + beyond * (fresh - F.col("part"))).alias("part"),
+                    (F.abs(fresh - F.col("part")) / fresh).alias("change")), "scores")
+            discard(before)
+        change = max(nodes.agg(F.max("change")).first()[0] for nodes in state.values())
+    scored = [named[side].join(state[side].select("id", "part"), "id")
+              .select(F.col(side).alias(column), "n_links", (F.col("part") * F.col("n_links")).alias("score"))
+              for side, column in (("l", left), ("r", right))]
+    discard(pairs, edges)
+    return scored[0], scored[1]

@@ -16,8 +16,9 @@ tenth of all requests) in one task. Here events are first split into
    start carried into the bucket) and sessions are aggregated by
    (key, start), a plain partially aggregated group-by.
 
-The largest window is one bucket of one key, and the per-key window holds
-one row per bucket, bounded by the time span, not by the number of events.
+Events of one key at the same time are one row before that, so the largest window is the
+number of distinct times in one bucket, and the per-key window holds one row per bucket.
+Neither grows with the number of events.
 """
 
 from __future__ import annotations
@@ -26,21 +27,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def sessionize(events: DataFrame, key: str, secs: str, order: str, gap: int = 1800,
-               bucket_seconds: int = 3600) -> DataFrame:
-    """``key, session_start, session_end, events`` (times in epoch seconds)."""
-    bucketed = events.select(key, secs, order,
-                             F.floor(F.col(secs) / bucket_seconds).alias("_bucket"))
-    in_bucket = Window.partitionBy(key, "_bucket").orderBy(secs, order)
-    prev = F.lag(secs).over(in_bucket)
+def session_starts(moments: DataFrame, key: str, at: str, gap: int, bucket: int) -> DataFrame:
+    """``moments`` with ``session_start``, the first time of the session that each belongs to.
+
+    ``moments`` has one row per key and time; ``at``, ``gap`` and ``bucket`` are in one unit.
+    """
+    bucketed = moments.withColumn("_bucket", F.floor(F.col(at) / bucket))
+    in_bucket = Window.partitionBy(key, "_bucket").orderBy(at)
+    prev = F.lag(at).over(in_bucket)
     marked = bucketed.withColumn(
-        "_break", F.when((F.col(secs) - prev) > gap, F.col(secs)))
+        "_break", F.when((F.col(at) - prev) > gap, F.col(at)))
     marked = marked.withColumn(
         "_last_break", F.max("_break").over(
             in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
 
     summary = marked.groupBy(key, "_bucket").agg(
-        F.min(secs).alias("_first"), F.max(secs).alias("_last"),
+        F.min(at).alias("_first"), F.max(at).alias("_last"),
         F.max("_break").alias("_bucket_break"))
     by_bucket = Window.partitionBy(key).orderBy("_bucket")
     prev_last = F.lag("_last").over(by_bucket)
@@ -57,7 +59,12 @@ def sessionize(events: DataFrame, key: str, secs: str, order: str, gap: int = 18
         .otherwise(F.lag("_open").over(by_bucket)))
 
     located = marked.join(summary.select(key, "_bucket", "_lead_start"), [key, "_bucket"])
-    with_start = located.withColumn("session_start",
-                                    F.coalesce(F.col("_last_break"), F.col("_lead_start")))
-    return with_start.groupBy(key, "session_start").agg(
-        F.max(secs).alias("session_end"), F.count("*").alias("events"))
+    return located.select(*moments.columns, F.coalesce("_last_break", "_lead_start").alias("session_start"))
+
+
+def sessionize(events: DataFrame, key: str, secs: str, gap: int = 1800,
+               bucket_seconds: int = 3600) -> DataFrame:
+    """``key, session_start, session_end, events`` (times in epoch seconds)."""
+    moments = events.groupBy(key, secs).agg(F.count("*").alias("_events"))
+    return session_starts(moments, key, secs, gap, bucket_seconds).groupBy(key, "session_start").agg(
+        F.max(secs).alias("session_end"), F.sum("_events").alias("events"))

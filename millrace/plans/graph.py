@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.operators.graph import connected_components, distances_from
+from millrace.operators.graph import connected_components, distances_from, two_sided_rank
 from millrace.plans.credits import credit_lines
 from millrace.sources.records import well_formed_credits
 
@@ -50,3 +50,14 @@ def actor_costar_counts(spark: SparkSession, data_dir: str, lg_config_k: int = 1
     unioned = (members.join(sketches, "movie")
                .groupBy("actor").agg(F.hll_union_agg("cast").alias("reach")))
     return unioned.select("actor", (F.hll_sketch_estimate("reach") - 1).alias("n_costars"))
+
+
+def film_graph_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actors and films by their importance in the network of credits.
+
+    A node counts for more if important nodes with few other links link to it. All scores
+    add up to 1. An actor and a film of the same name are two nodes.
+    """
+    actors, films = two_sided_rank(actor_memberships(spark, data_dir), "actor", "movie")
+    return (actors.select(F.lit("actor").alias("kind"), F.col("actor").alias("name"), "n_links", "score")
+            .unionByName(films.select(F.lit("film").alias("kind"), F.col("movie").alias("name"), "n_links", "score")))

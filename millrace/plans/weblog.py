@@ -201,7 +201,7 @@ def access_sessions(spark: SparkSession, data_dir: str,
     address is spread over many tasks.
     """
     timed = timed_log_lines(spark, data_dir)
-    sessions = sessionize(timed, "ip_address", "secs", "line_id", gap=gap_seconds)
+    sessions = sessionize(timed, "ip_address", "secs", gap=gap_seconds)
     return sessions.select(
         "ip_address",
         F.timestamp_seconds("session_start").alias("session_start"),

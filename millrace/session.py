@@ -93,7 +93,23 @@ def materialise(df: DataFrame, job: str) -> DataFrame:
     """
     path = run_dir(df.sparkSession, job)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    written = df.sparkSession.read.schema(df.schema).parquet(path)
+    written.materialised_at = path
+    return written
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that :func:`materialise` wrote and that no later result reads.
+
+    Searches that write a table in each turn use this, so that only their last ones
+    take up space. Other DataFrames are left alone.
+    """
+    for table in tables:
+        path = getattr(table, "materialised_at", None)
+        if path:
+            spark = table.sparkSession
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def job_database(spark: SparkSession, prefix: str) -> str:

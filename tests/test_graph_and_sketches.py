@@ -6,11 +6,12 @@ import os
 import random
 from collections import defaultdict, deque
 
+import numpy as np
 import pytest
 
 from pyspark.sql import functions as F
 
-from millrace.operators.graph import connected_components, distances_from
+from millrace.operators.graph import connected_components, distances_from, two_sided_rank
 from millrace.operators.sketch import approx_distinct, misra_gries
 from millrace.plans import credits, graph, retail, weblog
 
@@ -182,7 +183,7 @@ def test_sessions_stitch_across_buckets(spark):
     rows += [("steady", 1_000_000 + 1200 * j, 10_000 + j) for j in range(150)]
     df = spark.createDataFrame(rows, "k string, secs bigint, line_id bigint")
     for bucket in (60, 3600, 86_400):
-        got = {tuple(r) for r in sessionize(df, "k", "secs", "line_id", gap=1800,
+        got = {tuple(r) for r in sessionize(df, "k", "secs", gap=1800,
                                             bucket_seconds=bucket).collect()}
         assert got == brute_sessions(rows, 1800)
 
@@ -228,3 +229,44 @@ def test_late_order_dates_against_brute_force(spark, data_root, folder):
             expected[oid] = early
     got = {r.order_id: r.days_early for r in retail.late_order_dates(spark, sf001).collect()}
     assert got == expected and got
+
+
+def exact_rank(pairs, damping=0.85):
+    """Scores of both sides by a direct solver."""
+    nodes = sorted({("l", a) for a, _ in pairs} | {("r", b) for _, b in pairs})
+    number = {node: i for i, node in enumerate(nodes)}
+    passes = np.zeros((len(nodes), len(nodes)))
+    for a, b in set(pairs):
+        passes[number["l", a], number["r", b]] = passes[number["r", b], number["l", a]] = 1
+    n_links = passes.sum(0)
+    scores = np.linalg.solve(np.eye(len(nodes)) - damping * passes / n_links, np.full(len(nodes), (1 - damping) / len(nodes)))
+    return {node: (n_links[i], scores[i]) for node, i in number.items()}
+
+
+@pytest.mark.parametrize("shape", ["mixed", "chain", "star"])
+def test_rank_equals_a_direct_solver(spark, shape):
+    rnd = random.Random(4)
+    pairs = {"mixed": [(f"a{int(rnd.paretovariate(1)) % 90}", f"a{rnd.randrange(60)}") for _ in range(500)] + [("", "")],
+             "chain": [(f"a{i + d}", f"m{i}") for i in range(60) for d in (0, 1)],
+             "star": [(f"a{i}", "hot") for i in range(300)] + [("a0", "cold"), ("b", "lone")]}[shape]
+    left, right = two_sided_rank(spark.createDataFrame(pairs + pairs[:9], "actor string, movie string"), "actor", "movie")
+    found = {("l", r[0]): r[1:] for r in left.collect()} | {("r", r[0]): r[1:] for r in right.collect()}
+    exact = exact_rank(pairs)
+    assert found.keys() == exact.keys()
+    for node, (n_links, score) in exact.items():
+        assert found[node][0] == n_links and found[node][1] == pytest.approx(score, rel=0.002)
+    assert sum(score for _, score in found.values()) == pytest.approx(1, abs=0.002)
+
+
+def test_rank_of_film_credits(spark, sf0001):
+    pairs = [tuple(r) for r in graph.actor_memberships(spark, sf0001).collect()]
+    exact = exact_rank(pairs)
+    rows = graph.film_graph_rank(spark, sf0001).collect()
+    assert len(rows) == len(exact)
+    for row in rows:
+        assert row.score == pytest.approx(exact["l" if row.kind == "actor" else "r", row.name][1], rel=0.01)
+
+
+def test_rank_of_no_links(spark):
+    left, right = two_sided_rank(spark.createDataFrame([], "a string, b string"), "a", "b")
+    assert left.count() == right.count() == 0
