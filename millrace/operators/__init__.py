@@ -1,5 +1,6 @@
 """Reusable DataFrame operators."""
 
+from millrace.operators.asof import latest_before
 from millrace.operators.catalog import (
     append_rows,
     create_table,
@@ -33,7 +34,7 @@ from millrace.operators.sketch import approx_distinct, approx_quantiles, misra_g
 __all__ = [
     "append_rows", "approx_distinct", "approx_quantiles", "broadcast_if_small",
     "connected_components", "create_table", "describe_columns", "distances_from",
-    "distinct_by_key", "drop_table", "joined_lists", "latest_per_key", "link_components", "list_tables",
+    "distinct_by_key", "drop_table", "joined_lists", "latest_before", "latest_per_key", "link_components", "list_tables",
     "misra_gries", "numbered", "refresh", "register_external_text", "rename_column", "rename_table",
     "save_table", "session_starts", "sessionize", "top_k", "top_k_per_group", "two_sided_rank",
     "upsert_latest",

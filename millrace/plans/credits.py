@@ -15,10 +15,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.parse import strict_integer_or_fail
+from millrace.operators.catalog import save_table
 from millrace.operators.lists import joined_lists
 from millrace.operators.rows import top_k
 from millrace.operators.sketch import misra_gries
-from millrace.session import job_dir, run_dir
+from millrace.session import job_dir, materialise, run_dir, store_database
 from millrace.sources.records import (
     credit_line_reason,
     credit_records,
@@ -340,3 +342,47 @@ def tsv_overwrite_roundtrip(spark: SparkSession, data_dir: str,
         raise RuntimeError(f"a plain write to the existing folder {path} did not fail")
     write_tsv(per_actor, ["actor", "n"], path, mode="overwrite")
     return read_tsv_pairs(spark, path, "actor", "n")
+
+
+# ------------------------------------------------------------ file by file --
+
+def strict_credits(lines: DataFrame) -> DataFrame:
+    """``source_path, line_id, actor, movie, year`` of well-formed lines, ``year`` as INT.
+
+    The first line whose year is not a whole number fails the job and is named.
+    """
+    year = strict_integer_or_fail(F.col("year"), F.concat(
+        F.lit("not a year in "), "source_path", F.lit(", line "), F.coalesce(F.col("line_id").cast("string"), F.lit("?")),
+        F.lit(": "), "year"))
+    return well_formed_credits(lines, keep=("source_path", "line_id")).withColumn("year", year)
+
+
+def credit_file_load(spark: SparkSession, data_dir: str, table: str | None = None,
+                     source_dir: str | None = None) -> DataFrame:
+    """Load film credits file by file: one unparsable year keeps the whole file out.
+
+    The credits of good files are stored in ``table`` with an integer year, replacing it.
+    Returns one row per file with the number of its lines loaded, or the first bad line.
+    """
+    lines = credit_lines(spark, data_dir, source_dir)
+    reason = credit_line_reason(F.col("value"))
+    files = lines.select("source_path", "line_id", reason.alias("reason")).groupBy("source_path").agg(
+        F.count_if(F.col("reason") == "bad_year").alias("n_bad"), F.count_if(F.col("reason").isNull()).alias("n_good"),
+        F.min(F.when(F.col("reason") == "bad_year", F.col("line_id"))).alias("first_bad_line_id"))
+    report = materialise(files, "credit-files")
+    good = lines.join(report.filter("n_bad > 0").select("source_path"), "source_path", "left_anti")
+    save_table(strict_credits(good), table or f"{store_database(spark)}.credits")
+    loaded = F.col("n_bad") == 0
+    return report.select("source_path", loaded.alias("loaded"),
+                         F.when(loaded, F.col("n_good")).otherwise(0).alias("n_credits"), "first_bad_line_id")
+
+
+CREDIT_FILE_LOAD_SQL = f"""
+WITH l AS (SELECT source_path, line_id, {_FIELDS_SQL} AS f FROM credit_lines),
+     y AS (SELECT source_path, line_id, len(f) = 3 AS well_formed,
+                  CASE WHEN regexp_full_match(f[3], '[+-]?[0-9]+') THEN TRY_CAST(f[3] AS INTEGER) END AS year FROM l),
+     c AS (SELECT source_path, count(*) FILTER (well_formed) AS n,
+                  min(line_id) FILTER (well_formed AND year IS NULL) AS bad FROM y GROUP BY 1)
+SELECT source_path, bad IS NULL AS loaded, CASE WHEN bad IS NULL THEN n ELSE 0 END AS n_credits,
+       bad AS first_bad_line_id FROM c
+"""

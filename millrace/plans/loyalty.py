@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.money import cents
 from millrace.operators.catalog import (
     describe_columns,
     drop_table,
@@ -23,6 +24,7 @@ from millrace.operators.catalog import (
     save_table,
 )
 from millrace.operators.merge import latest_per_key, upsert_latest
+from millrace.plans.retail import order_lines
 from millrace.session import job_database, store_database
 from millrace.sources.delimited import LOYALTY_FIELDS, parse_loyalty
 from millrace.sources.tables import read_table
@@ -208,3 +210,27 @@ WHERE i.order_id IS NOT NULL
 """
 
 LOYALTY_RENAME_AND_READ_SQL = f"SELECT line_id, cust_id, level AS status FROM ({_LOYALTY_FIELDS_SQL})"
+
+
+def loyalty_order_value_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each member's order-value summary recomputed from the order lines, and whether the
+    stored one agrees.
+
+    An order's value is the exact sum of its lines, cut to whole units. Ids listed twice
+    count once, and ids without a line not at all. A member without such an order has no
+    values, which agrees only with a stored summary without values.
+    """
+    members = loyalty(spark, data_dir).select("line_id", "cust_id", "order_ids", "order_value")
+    values = order_lines(spark, data_dir, "order_item_order_id", "order_item_subtotal").groupBy(
+        F.col("order_item_order_id").alias("order_id")).agg(
+        F.coalesce(F.sum(cents(F.col("order_item_subtotal"))), F.lit(0)).cast("bigint").alias("value"))
+    listed = members.select("line_id", F.explode(F.array_distinct("order_ids")).alias("order_id"))
+    found = listed.join(values, "order_id").groupBy("line_id").agg(
+        F.count("*").alias("n_orders"), F.min("value").alias("min_value"), F.max("value").alias("max_value"),
+        F.expr("sum(value) div count(*)").alias("avg_value"), F.sum("value").alias("total_value"))
+    agrees = F.lit(True)
+    for field in ("min", "max", "avg", "total"):
+        agrees = agrees & F.col(f"order_value.{field}").eqNullSafe(F.col(f"{field}_value"))
+    return members.join(found, "line_id", "left").select(
+        "line_id", "cust_id", F.coalesce("n_orders", F.lit(0)).alias("n_orders"), "min_value", "max_value",
+        "avg_value", "total_value", agrees.alias("agrees"))

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import os
+from collections import defaultdict
+from decimal import ROUND_HALF_UP, Decimal
+
+import numpy as np
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -126,3 +131,42 @@ def test_product_sentiment_share(spark, sf001, scratch):
     products = read_table(spark, sf001, "store_products", ["product_id"])
     expected = lines.join(products, lines.prod_id == products.product_id).count()
     assert sum(r.n_messages for r in rows) == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_star_predictions_beat_the_products_mean(spark, data_root, scratch, folder):
+    data_dir = os.path.join(data_root, folder)
+    found = models.customer_rating_prediction(spark, data_dir, f"{scratch}/stars")
+    later = models.star_ratings(spark, data_dir).filter(F.col("at") >= models.PREDICT_FROM_MILLIS)
+    assert sorted(r.rating_id for r in found.collect()) == sorted(r.rating_id for r in later.collect())
+    assert found.filter("predicted_stars IS NULL OR predicted_stars NOT BETWEEN 1 AND 5").count() == 0
+    errors = spark.read.parquet(f"{scratch}/stars/errors").first()
+    assert errors.model_rmse <= 0.8 * errors.baseline_rmse
+
+
+def test_star_predictions_for_strangers_and_without_ratings(spark, scratch):
+    rated = spark.createDataFrame([(1, 1, 5.0), (1, 2, 4.0), (2, 1, 2.0)], "customer_id long, product_id long, stars double")
+    asked = spark.createDataFrame([(1, 1), (1, 99), (99, 1), (99, 99)], "customer_id long, product_id long")
+    for name, rows in (("some", rated), ("none", rated.limit(0))):
+        models.train_star_model(rows, f"{scratch}/{name}")
+        found = models.predict_stars(asked, f"{scratch}/{name}").collect()
+        assert len(found) == 4 and all(1 <= r.predicted_stars <= 5 for r in found)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_order_value_check_equals_a_plain_count(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    lines = {r.order_item_id: r for r in spark.read.parquet(f"{data_dir}/store_order_items.parquet").collect()}
+    values = defaultdict(Decimal)
+    for r in lines.values():
+        amount = Decimal(repr(float(np.float32(r.order_item_subtotal))) if r.order_item_subtotal is not None else "0")
+        values[r.order_item_order_id] += amount.quantize(Decimal("0.01"), ROUND_HALF_UP)
+    expected = []
+    for r in loyalty.loyalty(spark, data_dir).collect():
+        own = [int(values[i]) for i in {i for i in r.order_ids or [] if i is not None} if i in values]
+        new = (min(own), max(own), sum(own) // len(own), sum(own)) if own else (None,) * 4
+        stored = tuple(r.order_value) if r.order_value is not None else (None,) * 4
+        expected.append((r.line_id, r.cust_id, len(own), *new, stored == new))
+    found = [tuple(r) for r in loyalty.loyalty_order_value_check(spark, data_dir).collect()]
+    assert sorted(found, key=str) == sorted(expected, key=str)
+    assert {r[-1] for r in found} == {True, False}
