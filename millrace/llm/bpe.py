@@ -18,6 +18,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
@@ -34,8 +35,11 @@ PIECE = regex.compile(
 OTHER_SPACE = [chr(c) for c in range(0x3001) if c != 0x20 and regex.match(r"\s", chr(c))]
 # A longer piece is merged by whole passes.
 LONG_PIECE = 500
-# Texts whose words are encoded together; bounds the memory of a task.
+# Texts, and bytes of texts, whose words are encoded together; bounds the memory of a task.
 TEXTS_AT_ONCE = 2000
+BYTES_AT_ONCE = 8 << 20
+# Longer words are not worth a place in the lexicon, which passes through Spark's driver.
+LEXICON_WORD_BYTES = 100
 
 
 def byte_characters() -> dict[int, str]:
@@ -215,7 +219,8 @@ def frequent_words(docs: DataFrame, text: str, most: int) -> list[str]:
     Words are first tallied by the number of binary digits in their count. That gives a
     count which all words in question reach, and only those go on to the driver.
     """
-    words = docs.select(F.explode(F.split(text, " ")).alias("word")).groupBy("word").count()
+    words = (docs.select(F.explode(F.split(text, " ")).alias("word"))
+             .filter(F.octet_length("word") <= LEXICON_WORD_BYTES).groupBy("word").count())
     counts = materialise(words.filter("count > 1"), "word-counts")
     tally = counts.groupBy(F.length(F.bin("count")).alias("digits")).agg(F.count("*").alias("n"))
     reached = least = 0
@@ -226,15 +231,26 @@ def frequent_words(docs: DataFrame, text: str, most: int) -> list[str]:
     return [" " + r.word for r in top.collect()]
 
 
+def _portions(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
+    """The batch in slices of few texts and few bytes; one long text is a slice of its own."""
+    start = held = 0
+    for at, size in enumerate(pc.binary_length(batch.column(column)).to_pylist()):
+        if at > start and (at - start >= TEXTS_AT_ONCE or held + size > BYTES_AT_ONCE):
+            yield batch.slice(start, at - start)
+            start, held = at, 0
+        held += size
+    yield batch.slice(start)
+
+
 def encode(docs: DataFrame, keep: list[str], text: str, vocabulary_file: str,
            lexicon_words: int = 50_000) -> DataFrame:
     """The columns in ``keep`` and ``ids``: the text's token ids, packed as little-endian
     unsigned 32-bit numbers.
 
-    A null text is empty and has no ids. The lexicon holds the ``lexicon_words`` most
+    A null text is empty and has no ids. A kept column named ``ids`` is replaced. The lexicon holds the ``lexicon_words`` most
     frequent words, a bounded table that is built once and sent to every machine.
     """
-    spark = docs.sparkSession
+    spark, keep = docs.sparkSession, [column for column in keep if column != "ids"]
     with open(vocabulary_file, encoding="utf-8") as file:
         content = file.read()
     vocabulary = Vocabulary(content)
@@ -247,8 +263,7 @@ def encode(docs: DataFrame, keep: list[str], text: str, vocabulary_file: str,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(Vocabulary(shared.value), Lexicon.open(SparkFiles.get(name)))
-        for batch in (b.slice(at, TEXTS_AT_ONCE) for b in batches
-                      for at in range(0, max(1, b.num_rows), TEXTS_AT_ONCE)):
+        for batch in (portion for b in batches for portion in _portions(b, len(keep))):
             texts = batch.column(len(keep))
             encoder.learn({word for value in texts for word in words_of(value.as_py())})
             ids = pa.array([encoder.encode(value.as_py()) for value in texts], pa.binary())

@@ -8,8 +8,10 @@ is parsed with the shunting-yard method.
 from __future__ import annotations
 
 import re
+from functools import lru_cache
 
 import ahocorasick
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.llm.texts import annotate, utf8
@@ -21,14 +23,44 @@ COUNTED_PHRASES = {
     "apache license version 2": "apache-2",
     "cc by nc": "cc-by-nc",
 }
-# Further notices.
+# Further notices: names and short names of licences, and the opening words of their texts.
 NOTICES = {
+    "mit license": "mit",
+    "mit licence": "mit",
+    "permission is hereby granted free of charge to any person obtaining a copy": "mit",
+    "apache license": "apache-2",
+    "apache 2 0": "apache-2",
+    "bsd license": "bsd",
+    "bsd 2 clause": "bsd",
+    "bsd 3 clause": "bsd",
+    "redistribution and use in source and binary forms with or without modification": "bsd",
+    "isc license": "isc",
+    "permission to use copy modify and or distribute this software for any purpose": "isc",
+    "boost software license": "boost",
+    "this is free and unencumbered software released into the public domain": "unlicense",
     "gnu general public license": "gpl",
+    "gnu gpl": "gpl",
+    "gplv2": "gpl",
+    "gplv3": "gpl",
     "gnu lesser general public license": "lgpl",
+    "gnu lgpl": "lgpl",
+    "lgplv3": "lgpl",
     "gnu affero general public license": "agpl",
+    "gnu agpl": "agpl",
+    "agplv3": "agpl",
     "mozilla public license": "mpl",
-    "bsd license": "bsd",
+    "eclipse public license": "epl",
+    "european union public licence": "eupl",
+    "creative commons attribution 3 0": "cc-by",
+    "creative commons attribution 4 0": "cc-by",
+    "cc by 3 0": "cc-by",
+    "cc by 4 0": "cc-by",
+    "creative commons attribution sharealike": "cc-by-sa",
+    "creative commons attribution share alike": "cc-by-sa",
     "cc by sa": "cc-by-sa",
+    "creative commons attribution noncommercial": "cc-by-nc",
+    "creative commons attribution non commercial": "cc-by-nc",
+    "creative commons zero": "cc0",
     "cc0": "cc0",
     "all rights reserved": "all-rights-reserved",
 }
@@ -36,8 +68,8 @@ TAG = "spdx license identifier"
 
 # How freely a text may be used under a licence, from 0 (not at all) to 1.
 FREEDOM = {
-    "mit": 1.0, "apache-2": 1.0, "bsd": 1.0, "isc": 1.0, "cc0": 1.0, "mpl": 0.6,
-    "cc-by": 0.9, "lgpl": 0.5, "cc-by-sa": 0.5, "gpl": 0.3, "agpl": 0.2,
+    "mit": 1.0, "apache-2": 1.0, "bsd": 1.0, "isc": 1.0, "boost": 1.0, "cc0": 1.0, "unlicense": 1.0,
+    "mpl": 0.6, "epl": 0.6, "eupl": 0.5, "cc-by": 0.9, "lgpl": 0.5, "cc-by-sa": 0.5, "gpl": 0.3, "agpl": 0.2,
     "cc-by-nc": 0.1, "all-rights-reserved": 0.0,
 }
 UNKNOWN_FREEDOM = 0.2
@@ -94,6 +126,7 @@ def postfix(expression: str) -> list[str] | None:
     return output + operators[::-1]
 
 
+@lru_cache(maxsize=10_000)
 def evaluate(expression: str) -> tuple[set[str], float]:
     """The labels of an expression and how freely it lets a text be used.
 
@@ -126,19 +159,24 @@ def scan_text(text: bytes, automaton: ahocorasick.Automaton) -> tuple:
     """``n_words, n_base, first_word, last_word, base_labels, labels, score`` of one text."""
     words = text.translate(WORD_BYTES).split()
     # One character per byte, so that positions are those of the joined words.
-    joined = f" {b' '.join(words).decode('latin-1')} "
-    starts, base, labels, freedom = [], set(), set(), []
-    for end, phrase in automaton.iter(joined):
+    joined = b" %b " % b" ".join(words)
+    places, base, labels, tagged = [], set(), set(), False
+    for end, phrase in automaton.iter(joined.decode("latin-1")):
         if phrase in COUNTED_PHRASES:
-            starts.append(joined.count(" ", 0, end - len(phrase)) - 1)
+            places.append(end - len(phrase) - 1)
             base.add(COUNTED_PHRASES[phrase])
         elif phrase in NOTICES:
             labels.add(NOTICES[phrase])
         else:
-            for match in EXPRESSION.finditer(text):
-                named, score = evaluate(match[1].decode("utf-8", "replace"))
-                labels |= named
-                freedom.append(score)
+            tagged = True
+    # A word's number is that of the space before it.
+    spaces = np.flatnonzero(np.frombuffer(joined, np.uint8) == 32) if places else np.empty(0, np.int64)
+    starts = np.searchsorted(spaces, places).tolist()
+    freedom = []
+    for expression in {match[1] for match in EXPRESSION.finditer(text)} if tagged else ():
+        named, score = evaluate(expression.decode("utf-8", "replace"))
+        labels |= named
+        freedom.append(score)
     notices = labels if not freedom else set()
     freedom += [FREEDOM[label] for label in base | (notices & FREEDOM.keys())]
     return (len(words), len(starts), min(starts, default=None), max(starts, default=None),

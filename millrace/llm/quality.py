@@ -17,17 +17,21 @@ from millrace.sources.tables import read_table
 SYMBOLS = r"[#*$%&|<>]"
 BLANK = r"[\x20\x09-\x0D]+"
 
-# Frequent function words of English, French, German and Spanish.
-STOP_WORDS = [
-    "the", "of", "and", "to", "in", "that", "is", "for", "with", "was",
-    "le", "la", "les", "des", "et", "est", "que", "une", "dans", "pour",
-    "der", "die", "das", "und", "ist", "von", "den", "mit", "nicht", "ein",
-    "el", "los", "las", "de", "y", "en", "un", "por", "con", "del",
-]
+# Frequent function words by language.
+STOP_WORDS = {
+    "en": ["the", "of", "and", "to", "in", "that", "is", "for", "with", "was"],
+    "fr": ["le", "la", "les", "des", "et", "est", "que", "une", "dans", "pour"],
+    "de": ["der", "die", "das", "und", "ist", "von", "den", "mit", "nicht", "ein"],
+    "es": ["el", "los", "las", "de", "y", "en", "un", "por", "con", "del"],
+}
+LATIN = r"[A-Za-z\u00C0-\u024F]"
 
 
 class Rule(NamedTuple):
-    """A text passes if ``measure`` lies between the bounds; a missing bound is open."""
+    """A text passes if ``measure`` lies between the bounds; a missing bound is open.
+
+    A text that a measure does not apply to has null there and passes.
+    """
 
     measure: str
     least: float | None = None
@@ -39,7 +43,7 @@ RULES = [
     Rule("repeat_word_share", most=0.5),
     Rule("mean_word_length", least=2, most=12),
     Rule("symbol_share", most=0.1),
-    Rule("stop_words", least=1),
+    Rule("stop_word_share", least=0.01),
     Rule("dup_line_share", most=0.4),
     Rule("ellipsis_line_share", most=0.3),
     Rule("bullet_line_share", most=0.9),
@@ -60,7 +64,7 @@ def _repeated_words(windows: Column) -> Column:
         F.size(F.array_distinct(covered)))
 
 
-def measures(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+def measures(docs: DataFrame, doc_id: str, text: str, lang: str | None = None) -> DataFrame:
     """``doc_id`` and every measure that a rule can bound, one row per row of ``docs``.
 
     ``doc_id`` can be any column, a struct of the whole row too.
@@ -68,13 +72,19 @@ def measures(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     Words end at white space. A null text has no words. ``n_dup_lines`` counts lines
     with a word that equal an earlier line; ``n_repeat_words`` counts words inside
     three-word windows that the text has twice or more. Shares are 0 for a text
-    without words or lines.
+    without words or lines. ``stop_word_share`` ignores case and is null for languages
+    that :data:`STOP_WORDS` lacks. Where ``lang`` names no column or is null, it applies
+    to texts written mostly in Latin letters.
     """
-    whole = docs.select(F.col(doc_id).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    whole = docs.select(F.col(doc_id).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"),
+                        (F.col(lang) if lang else F.lit(None)).cast("string").alias("lang"))
+    latin = 2 * F.regexp_count("text", F.lit(LATIN)) >= F.regexp_count("text", F.lit(r"\p{L}"))
+    listed = [word for words in STOP_WORDS.values() for word in words]
     split = whole.select(
         "id", F.regexp_extract_all("text", F.lit(WORD), F.lit(0)).alias("words"),
         F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)).alias("lines"),
-        F.regexp_count("text", F.lit(SYMBOLS)).alias("n_symbols"))
+        F.regexp_count("text", F.lit(SYMBOLS)).alias("n_symbols"),
+        F.when(F.col("lang").isNull(), latin).otherwise(F.col("lang").isin(*STOP_WORDS)).alias("covered"))
     # Hashes of the words, then of each three in a row.
     hashed = split.withColumn("h", F.transform("words", lambda word: F.xxhash64(word)))
     rest = F.greatest(F.size("h") - 2, F.lit(0))
@@ -87,7 +97,7 @@ def measures(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
         F.col("n_symbols").cast("long"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         _repeated_words(F.col("h")).cast("long").alias("n_repeat_words"),
-        F.size(F.array_intersect("words", F.array(*map(F.lit, STOP_WORDS)))).alias("stop_words"),
+        "covered", F.size(F.filter("words", lambda word: F.lower(word).isin(*listed))).alias("stop_words"),
         F.size("lines").alias("n_lines"),
         F.size(F.filter("lines", lambda x: x.rlike(r"(\.\.\.|…)\s*$"))).alias("ellipsis"),
         F.size(F.filter("lines", lambda x: x.rlike(r"^\s*[-*•]\s"))).alias("bullets"))
@@ -97,7 +107,8 @@ def measures(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
 
     return counted.select(
         F.col("id").alias(doc_id), "n_words", "word_chars", "n_symbols", "n_dup_lines",
-        "n_repeat_words", "stop_words", share("word_chars", "n_words").alias("mean_word_length"),
+        "n_repeat_words", F.when(F.col("covered"), share("stop_words", "n_words")).alias("stop_word_share"),
+        share("word_chars", "n_words").alias("mean_word_length"),
         share("n_symbols", "word_chars").alias("symbol_share"),
         share("n_repeat_words", "n_words").alias("repeat_word_share"),
         share("n_dup_lines", "n_lines").alias("dup_line_share"),
@@ -117,20 +128,21 @@ def failed_rules(rules: list[Rule]) -> Column:
     return F.array_compact(F.array(*map(failed, rules)))
 
 
-def keep_good(docs: DataFrame, text: str, rules: list[Rule] = RULES) -> DataFrame:
+def keep_good(docs: DataFrame, text: str, lang: str | None = None, rules: list[Rule] = RULES) -> DataFrame:
     """The rows of ``docs`` whose text passes every rule, with all their columns."""
-    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(text).alias("text"))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(text).alias("text"),
+                       (F.col(lang) if lang else F.lit(None)).alias("lang"))
     good = F.size(failed_rules(rules)) == 0
     # A filter would be moved below the measures and compute them again for every rule.
-    return measures(rows, "row", "text").select(F.inline(F.when(good, F.array("row"))))
+    return measures(rows, "row", "text", "lang").select(F.inline(F.when(good, F.array("row"))))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures and verdict of every document. The base check asks for 50 words, at most
     half of them in repeated windows; ``kept`` needs that and every other rule."""
-    docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text", "lang"])
     base = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return (measures(docs, "doc_id", "text")
+    return (measures(docs, "doc_id", "text", "lang")
             .withColumn("failed_rules", failed_rules(RULES)).withColumn("base_failed", base)
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                     "base_failed", (~F.col("base_failed") & (F.size("failed_rules") == 0)).alias("kept"),

@@ -97,17 +97,17 @@ def add_slot(df: DataFrame, key: str, shard: str = "shard", column: str = "slot"
     A shard is numbered in ``blocks`` parts by a hash of the key, so no task sorts a
     whole shard: positions within a part, plus the rows of the parts before it.
     """
-    block = F.pmod(F.xxhash64(F.lit("slot"), key), F.lit(blocks)).cast("int")
-    counted = materialise(df.groupBy(F.col(shard).alias("s"), block.alias("b")).agg(
-        F.count("*").alias("n")), "shard-blocks")
-    before = Window.partitionBy("s").orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counted.select("s", "b", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
-    within = F.row_number().over(Window.partitionBy(shard, block).orderBy(key))
-    names = [c for c in df.columns if c != column]
+    # Under one name, the columns of df cannot clash with others.
+    packed = df.select(F.col(key).alias("key"), F.col(shard).alias("shard"),
+                       F.pmod(F.xxhash64(F.lit("slot"), key), F.lit(blocks)).cast("int").alias("block"),
+                       F.struct(*[c for c in df.columns if c != column]).alias("row"))
+    counted = materialise(packed.groupBy("shard", "block").agg(F.count("*").alias("n")), "shard-blocks")
+    before = Window.partitionBy("shard").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counted.select("shard", "block", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+    within = F.row_number().over(Window.partitionBy("shard", "block").orderBy("key"))
     # One row per shard and block: the broadcast side is bounded by the tree, not by the data.
-    return (df.withColumn(column, within - 1)
-            .join(F.broadcast(starts), (F.col(shard) == F.col("s")) & (block == F.col("b")))
-            .select(*names, (F.col(column) + F.col("start")).alias(column)))
+    return (packed.withColumn("within", within - 1).join(F.broadcast(starts), ["shard", "block"])
+            .select("row.*", (F.col("within") + F.col("start")).alias(column)))
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

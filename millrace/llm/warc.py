@@ -196,14 +196,14 @@ def archived_records(chunks: DataFrame) -> DataFrame:
         F.when(intact, F.col("payload_digest")).otherwise(
             F.raise_error(F.concat(F.lit("damaged payload of record "), "record_id"))
         ).alias("payload_digest"),
-        "record_type", "refers_to")
+        "record_type", "refers_to", (F.col("chunk_no") + 1).alias("n_chunks"))
 
 
 def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the pages table, read the archives back and describe each page's record."""
     folder = run_dir(spark, "warc")
     files = write_archives(read_table(spark, data_dir, "pages"), folder, "page_id", "url", "html")
-    records = archived_records(read_archives(files, folder, with_data=False))
+    records = archived_records(read_archives(files, folder))
     return records.select(
         F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest",
-        "record_type", F.col("refers_to").cast("long").alias("refers_to"))
+        "record_type", F.col("refers_to").cast("long").alias("refers_to"), "n_chunks")
