@@ -17,7 +17,7 @@ from millrace.sources.tables import read_table
 
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that break a quality rule."""
-    return quality.keep_good(docs, "text")
+    return quality.keep_good(docs, "text", "lang")
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
