@@ -30,7 +30,8 @@ GROUP = 64              # vectors compared at once
 PROJECTIONS = 10        # groupings drawn at a time
 COUNT_BLOCK = 512       # vectors of a linked group counted at once
 AUDIT_VECTORS = 1000    # vectors in the first audit sample
-AUDIT_LINKED = 400      # sampled vectors with links that the audit needs
+AUDIT_LINKED = 400      # sampled vectors with links after which the audit ends
+AUDIT_MOST = 50_000     # vectors after which it ends in any case
 AUDIT_BYTES = 16 << 20  # most bytes of vectors sampled at a time
 MIN_GAIN = 0.002        # refinement ends when lists improve by less than this share
 
@@ -175,18 +176,18 @@ def _linked_sample(vectors: DataFrame, count: int, kind: str, threshold: float)
     """``id, n, others`` of random vectors that are close to a different one.
 
     ``others`` counts the rows of those different vectors, from a comparison with all.
-    Where few vectors are close to another, more are drawn until enough of them are
-    found or every vector was compared.
+    Where few vectors are close to another, more are drawn, up to ``AUDIT_MOST``, so the
+    comparison grows in proportion to the table.
     """
     spark = vectors.sparkSession
     place = F.xxhash64(F.lit("audit"), "id")
     linked: list[tuple[int, int, int]] = []
-    start, share = 0, min(1.0, AUDIT_VECTORS / max(1, count))
-    while len(linked) < AUDIT_LINKED and start < 1 << 64:
+    start, share, compared = 0, min(1.0, AUDIT_VECTORS / max(1, count)), 0
+    while len(linked) < AUDIT_LINKED and start < 1 << 64 and compared < AUDIT_MOST:
         end = min(1 << 64, start + max(1, int(share * (1 << 64))))
         sample = vectors.filter(place.between(start - (1 << 63), end - 1 - (1 << 63))).select(
             "id", "packed", "n").collect()
-        start = end
+        start, compared = end, compared + len(sample)
         if not sample:
             continue
         shared = spark.sparkContext.broadcast(([r.id for r in sample], [bytes(r.packed) for r in sample]))
