@@ -18,11 +18,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.plans import (
-    calendar, credits, graph, loyalty, models, ratings, retail, sales, text, visits, weblog)
+    addresses, calendar, credits, graph, loyalty, models, ratings, retail, sales, stock, text, visits, weblog)
 from millrace.session import build_session
 from millrace.streaming import jobs as streaming
 
-MODULES = (text, credits, graph, retail, sales, calendar, ratings, loyalty, weblog, visits, models, streaming)
+MODULES = (text, credits, graph, retail, sales, calendar, stock, addresses, ratings, loyalty, weblog, visits,
+           models, streaming)
 
 
 def _is_job(fn) -> bool:

@@ -29,13 +29,13 @@ from millrace.operators.rows import (
     top_k_per_group,
 )
 from millrace.operators.sessions import session_starts, sessionize
-from millrace.operators.sketch import approx_distinct, approx_quantiles, misra_gries
+from millrace.operators.sketch import approx_distinct, approx_quantiles, heavy_hitters
 
 __all__ = [
     "append_rows", "approx_distinct", "approx_quantiles", "broadcast_if_small",
     "connected_components", "create_table", "describe_columns", "distances_from",
-    "distinct_by_key", "drop_table", "joined_lists", "latest_before", "latest_per_key", "link_components", "list_tables",
-    "misra_gries", "numbered", "refresh", "register_external_text", "rename_column", "rename_table",
+    "distinct_by_key", "drop_table", "heavy_hitters", "joined_lists", "latest_before", "latest_per_key", "link_components", "list_tables",
+    "numbered", "refresh", "register_external_text", "rename_column", "rename_table",
     "save_table", "session_starts", "sessionize", "top_k", "top_k_per_group", "two_sided_rank",
     "upsert_latest",
 ]

@@ -1,10 +1,6 @@
 """Bounded-memory summaries: heavy hitters, distinct counts and quantiles.
 
-- Heavy hitters use the Misra-Gries summary. Each partition keeps at most
-  ``capacity`` counters (pandas inside the task, fed Arrow batches); the
-  partition summaries are then summed by key with an ordinary aggregation.
-  Every estimate is an under-count by at most ``N / (capacity + 1)`` where
-  ``N`` is the number of input rows, whatever the partitioning.
+- Heavy hitters use Spark's ``approx_top_k``, which keeps a fixed number of counters.
 - Distinct counts use Spark's HyperLogLog sketches (``hll_sketch_agg``),
   which are exact for small sets and mergeable across partitions.
 - Quantiles use ``percentile_approx`` (Greenwald-Khanna), which returns an
@@ -13,32 +9,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def misra_gries(df: DataFrame, key: str, capacity: int = 2000) -> DataFrame:
-    """``key, n_est``: summed per-partition Misra-Gries counters (under-counts only)."""
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        for batch in batches:
-            counts = batch[key].value_counts()
-            counters = counters.add(counts, fill_value=0).astype("int64")
-            if len(counters) > capacity:
-                # Subtract the (capacity+1)-th largest count from every counter:
-                # at least capacity+1 counters lose that much, which bounds the
-                # total subtracted (and so each key's error) by rows / (capacity+1).
-                cut = counters.nlargest(capacity + 1).iloc[-1]
-                counters = counters - cut
-                counters = counters[counters > 0]
-        yield pd.DataFrame({key: counters.index.astype(object),
-                            "n_est": counters.to_numpy(dtype="int64")})
-
-    partial = df.select(key).mapInPandas(summarize, f"`{key}` string, n_est bigint")
-    return partial.groupBy(key).agg(F.sum("n_est").alias("n_est"))
+def heavy_hitters(df: DataFrame, key: str, k: int, counters: int = 10_000) -> DataFrame:
+    """``key, n_est``: the ``k`` most frequent values, each count off by at most
+    about ``3 / counters`` of the rows."""
+    top = F.expr(f"approx_top_k(`{key}`, {k}, {counters})")
+    return df.agg(top.alias("top")).select(F.inline("top").alias(key, "n_est"))
 
 
 def approx_distinct(col: Column, lg_config_k: int = 16) -> Column:

@@ -145,12 +145,16 @@ def drop_and_list_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def loyalty_merge_latest(spark: SparkSession, data_dir: str,
                          table: str | None = None) -> DataFrame:
     """Upsert the export into a table keyed by ``cust_id``: each member keeps the
-    line with the largest ``line_id``. Re-running with the same lines changes nothing."""
+    line with the largest ``line_id``. Re-running with the same lines changes nothing.
+
+    The older half of the lines is applied first, and the newer half then updates it."""
     parsed = loyalty(spark, data_dir).filter(F.col("cust_id").isNotNull())
     # Without a target, the export is merged into a new table of its own, so members
     # of another export never mix in.
     name = table or f"{job_database(spark, 'loyalty_merge')}.loyalty_current"
-    upsert_latest(spark, name, parsed, "cust_id", "line_id")
+    middle = parsed.agg(F.percentile_approx("line_id", 0.5)).first()[0] or 0
+    for batch in (parsed.filter(F.col("line_id") <= middle), parsed.filter(F.col("line_id") > middle)):
+        upsert_latest(spark, name, batch, "cust_id", "line_id")
     return spark.table(name).select("cust_id", "line_id", *LOYALTY_FIELDS[1:])
 
 

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from millrace.operators.graph import connected_components, distances_from, two_sided_rank
-from millrace.operators.sketch import approx_distinct, misra_gries
+from millrace.operators.sketch import approx_distinct, heavy_hitters
 from millrace.plans import credits, graph, retail, weblog
 
 
@@ -78,18 +78,18 @@ def test_actor_graph_matches_brute_force(spark, sf0001):
     assert dist == brute_distances(by_vertex, by_group, graph.SOURCE_ACTOR)
 
 
-def test_misra_gries_bound_under_skew(spark):
+def test_heavy_hitters_bound_under_skew(spark):
     rng = random.Random(7)
     keys = ["hot"] * 3000 + [f"k{rng.randrange(5000)}" for _ in range(7000)] + ["warm"] * 400
     rng.shuffle(keys)
     df = spark.createDataFrame([(k,) for k in keys], "actor string").repartition(4)
-    capacity = 50
-    est = dict(misra_gries(df, "actor", capacity).collect())
+    counters = 200
+    est = dict(heavy_hitters(df, "actor", 20, counters).collect())
     exact = defaultdict(int)
     for k in keys:
         exact[k] += 1
-    bound = len(keys) / (capacity + 1)
-    assert all(0 <= exact[k] - v <= bound for k, v in est.items())
+    bound = 3 * len(keys) / counters
+    assert all(abs(exact[k] - v) <= bound for k, v in est.items())
     assert all(k in est for k, n in exact.items() if n > bound)
 
 
