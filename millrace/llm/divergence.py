@@ -83,7 +83,8 @@ def perfect_hashes(terms: DataFrame) -> DataFrame:
                          "bits": [table.bits.tobytes()], "sizes": pa.array([table.sizes], pa.list_(pa.int64())),
                          "terms": pa.array([table.terms.to_pylist()], pa.list_(pa.binary()))})
 
-    return dealt.groupBy("lang", "shard").applyInArrow(
+    # Without the repartition, all shards of a language would stay in the task that the join gave it.
+    return dealt.repartition("lang", "shard").groupBy("lang", "shard").applyInArrow(
         build, "lang string, shards long, shard long, bits binary, sizes array<long>, terms array<binary>")
 
 
@@ -226,8 +227,7 @@ def source_divergence(docs: DataFrame, text: str, lang: str, source: str, min_do
         "lang", "source", "shard", F.lit(-1).cast("long").alias("slot"), _share("0", "total").alias("p"))
     apart = (shares.unionByName(absent).join(hashes.select("lang", "shard", F.size("terms").alias("terms")),
                                              ["lang", "shard"])
-             # Without this, all shards of a language would stay in the task that the join gave it.
-             .repartition("lang", "shard").groupBy("lang", "shard").applyInArrow(_differences, "lang string, source string, item string, value long")
+             .groupBy("lang", "shard").applyInArrow(_differences, "lang string, source string, item string, value long")
              .groupBy("lang", "source", "item").agg(F.sum("value").alias("value")))
     others = groups.select("lang", F.col("source").alias("item"))
     pairs = (groups.select("lang", "source").join(others, "lang").filter("source <> item")
