@@ -18,12 +18,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.plans import (
-    addresses, calendar, credits, graph, loyalty, models, ratings, retail, sales, stock, text, visits, weblog)
+    addresses, calendar, credits, demand, graph, loyalty, models, ratings, retail, sales, search, stock, text, visits,
+    weblog)
 from millrace.session import build_session
+from millrace.streaming import carts
 from millrace.streaming import jobs as streaming
 
-MODULES = (text, credits, graph, retail, sales, calendar, stock, addresses, ratings, loyalty, weblog, visits,
-           models, streaming)
+MODULES = (text, search, credits, graph, retail, sales, calendar, stock, demand, addresses, ratings, loyalty, weblog,
+           visits, models, streaming, carts)
 
 
 def _is_job(fn) -> bool:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from millrace.operators.graph import connected_components, distances_from, two_sided_rank
 from millrace.plans.credits import credit_lines
+from millrace.session import materialise
 from millrace.sources.records import well_formed_credits
 
 SOURCE_ACTOR = "Varenthol, Ada (I)"
@@ -42,11 +43,12 @@ def actor_costar_counts(spark: SparkSession, data_dir: str, lg_config_k: int = 1
     itself, is the number of distinct co-stars. A title with ``m`` actors
     costs ``m`` sketch references instead of ``m^2`` pairs. Small casts are
     counted exactly (the sketch keeps exact values below its capacity);
-    large ones within about 1.6% (``lg_config_k=12``).
+    large ones within about 1.6% (``lg_config_k=12``). Both sides of the join are
+    written first, so that Spark can split a title with very many actors.
     """
-    members = actor_memberships(spark, data_dir).distinct()
-    sketches = members.groupBy("movie").agg(
-        F.hll_sketch_agg("actor", lg_config_k).alias("cast"))
+    members = materialise(actor_memberships(spark, data_dir).distinct(), "cast-members")
+    sketches = materialise(members.groupBy("movie").agg(
+        F.hll_sketch_agg("actor", lg_config_k).alias("cast")), "cast-sketches")
     unioned = (members.join(sketches, "movie")
                .groupBy("actor").agg(F.hll_union_agg("cast").alias("reach")))
     return unioned.select("actor", (F.hll_sketch_estimate("reach") - 1).alias("n_costars"))
