@@ -37,9 +37,12 @@ def source_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Encode the texts and decode the ids again: packed token ids, their number and the
-    digest of the text they give back."""
+    digest of the text they give back.
+
+    The ids are written in between, so that a task never runs an encoder and a decoder at once.
+    """
     vocabulary = bpe.default_vocabulary()
-    encoded = bpe.encode(docs, ["doc_id", "lang", "source"], "text", vocabulary)
+    encoded = materialise(bpe.encode(docs, ["doc_id", "lang", "source"], "text", vocabulary), "encoded-texts")
     decoded = bpe.decode(encoded, encoded.columns, "ids", vocabulary)
     return decoded.select(*encoded.columns, (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                           F.sha2(F.col("text").cast("binary"), 256).alias("text_sha256"))

@@ -36,8 +36,8 @@ OTHER_SPACE = [chr(c) for c in range(0x3001) if c != 0x20 and regex.match(r"\s",
 # A longer piece is merged by whole passes.
 LONG_PIECE = 500
 # Texts, and bytes of texts, whose words are encoded together; bounds the memory of a task.
-TEXTS_AT_ONCE = 2000
-BYTES_AT_ONCE = 8 << 20
+TEXTS_AT_ONCE = 1000
+BYTES_AT_ONCE = 4 << 20
 # Longer words are not worth a place in the lexicon, which passes through Spark's driver.
 LEXICON_WORD_BYTES = 100
 
@@ -160,7 +160,7 @@ class Encoder(dict):
     Ids are remembered and forgotten once there are more than ``most`` words.
     """
 
-    def __init__(self, vocabulary: Vocabulary, lexicon: Lexicon, most: int = 300_000) -> None:
+    def __init__(self, vocabulary: Vocabulary, lexicon: Lexicon, most: int = 100_000) -> None:
         super().__init__()
         self.vocabulary, self.lexicon, self.most = vocabulary, lexicon, most
 
@@ -172,14 +172,12 @@ class Encoder(dict):
         """Encode the words that are not remembered, all at once."""
         if len(self) >= self.most:
             self.clear()
-        unseen = {}
-        for word in words:
-            if word not in self:
-                ids = self.lexicon.get(word.encode())
-                if ids is None:
-                    unseen[word] = [piece.encode() for piece in PIECE.findall(word)]
-                else:
-                    self[word] = ids
+        new, unseen = [word for word in words if word not in self], {}
+        for word, ids in zip(new, self.lexicon.get_all([word.encode() for word in new])):
+            if ids is None:
+                unseen[word] = [piece.encode() for piece in PIECE.findall(word)]
+            else:
+                self[word] = ids
         packed = dict(self.vocabulary.merge_all(list({p for pieces in unseen.values() for p in pieces})))
         for word, pieces in unseen.items():
             self[word] = b"".join([packed[p] for p in pieces])

@@ -90,6 +90,9 @@ class Lexicon:
         parts = [memoryview(table[end - size:end]) for end, size in zip(ends, table[:7].tolist())]
         self._first, self._final, self._labels, self._targets, self._before, self._starts, \
             self._outputs = parts
+        # Each arc's state and byte as one number; arcs are stored in that order.
+        first, labels = np.asarray(self._first), np.asarray(self._labels)
+        self._arcs = np.repeat(np.arange(len(first) - 1), np.diff(first)) << 8 | labels
 
     @classmethod
     def open(cls, path: str) -> Lexicon:
@@ -107,7 +110,37 @@ class Lexicon:
             state = self._targets[arc]
         return passed if self._final[state] else NO_WORD
 
+    def numbers(self, words: list[bytes]) -> np.ndarray:
+        """:meth:`number` of many words, which take their steps side by side."""
+        found = np.full(len(words), NO_WORD)
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        text = np.frombuffer(b"".join(words), np.uint8)
+        final, targets, before = map(np.asarray, (self._final, self._targets, self._before))
+        left, at = np.arange(len(words)), np.cumsum(lengths) - lengths
+        state, passed, depth = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64), 0
+        while len(left):
+            ended = lengths[left] == depth
+            done = ended & (final[state] == 1)
+            found[left[done]] = passed[done]
+            left, state, passed = left[~ended], state[~ended], passed[~ended]
+            if not len(left) or not len(self._arcs):
+                break
+            wanted = state << 8 | text[at[left] + depth]
+            arc = np.minimum(np.searchsorted(self._arcs, wanted), len(self._arcs) - 1)
+            known = self._arcs[arc] == wanted
+            left, arc = left[known], arc[known]
+            state, passed = targets[arc].astype(np.int64), passed[known] + before[arc]
+            depth += 1
+        return found
+
+    def get_all(self, words: list[bytes]) -> list[bytes | None]:
+        """:meth:`get` of many words."""
+        return [None if n == NO_WORD else self._output(n) for n in self.numbers(words).tolist()]
+
     def get(self, word: bytes) -> bytes | None:
         """The word's output as little-endian 32-bit numbers; None for an unknown word."""
         n = self.number(word)
-        return None if n == NO_WORD else bytes(self._outputs[self._starts[n]:self._starts[n + 1]])
+        return None if n == NO_WORD else self._output(n)
+
+    def _output(self, number: int) -> bytes:
+        return bytes(self._outputs[self._starts[number]:self._starts[number + 1]])

@@ -29,3 +29,10 @@ def test_no_documents(spark, data_root):
     for _, stage in corpus_pipeline.STAGES:
         docs = corpus_pipeline.materialise(stage(spark, docs, data_root), "stage")
     assert docs.count() == 0
+
+
+def test_encoder_and_decoder_never_share_a_task(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    plan = corpus_pipeline.token_ids(spark, docs, folder)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") == 1
