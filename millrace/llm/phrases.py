@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.llm.texts import annotate, utf8
-from millrace.session import materialise
+from millrace.session import materialise, materialise_by
 from millrace.sources.tables import read_table
 
 ANCHOR_WORDS = 5
@@ -177,22 +177,31 @@ def _locate(passages: DataFrame, window: int) -> DataFrame:
             .mapInArrow(run, "doc long, row long, start int, end int, open_window binary"))
 
 
+STRIPPED = pa.schema([("doc", pa.int64()), ("row", pa.int64()), ("n_removed", pa.int64()),
+                      ("kept", pa.binary())])
+
+
 def _strip(hits: DataFrame) -> DataFrame:
-    """``doc, row, n_removed, kept`` of documents with words to remove."""
+    """``doc, row, n_removed, kept`` of documents with words to remove.
+
+    The places of all rows that share an id come together, each with its ``row``.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kept, removed = [], []
-            for text, starts, ends in zip(*(batch.column(i).to_pylist() for i in (2, 3, 4))):
+            stripped = []
+            for doc, row, text, rows, starts, ends in zip(*(c.to_pylist() for c in batch.columns)):
+                own = np.array(rows) == row
+                if not own.any():
+                    continue
                 words = text.split()
                 depth = np.zeros(len(words) + 1, np.int64)
-                np.add.at(depth, starts, 1)
-                np.subtract.at(depth, ends, 1)
+                np.add.at(depth, np.array(starts)[own], 1)
+                np.subtract.at(depth, np.array(ends)[own], 1)
                 free = np.cumsum(depth[:-1]) == 0
-                kept.append(b" ".join([w for w, keep in zip(words, free.tolist()) if keep]))
-                removed.append(len(words) - int(free.sum()))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(removed, pa.int64()),
-                 pa.array(kept, pa.binary())], ["doc", "row", "n_removed", "kept"])
+                stripped.append((doc, row, len(words) - int(free.sum()),
+                                 b" ".join([w for w, keep in zip(words, free.tolist()) if keep])))
+            yield pa.RecordBatch.from_pylist(
+                [dict(zip(STRIPPED.names, values)) for values in stripped], schema=STRIPPED)
 
     return hits.mapInArrow(run, "doc long, row long, n_removed long, kept binary")
 
@@ -217,16 +226,17 @@ def remove_repeats(docs: DataFrame, doc_id: str, text: str, window: int = 13) ->
         F.pmod(F.xxhash64("doc"), F.ceil(F.col("n") / DOCS_PER_TASK))).cast("int")
     anchors = (recurring.groupBy("doc").agg(F.collect_list(F.struct("anchor", part.alias("part"))).alias("a"))
                .select("doc", F.col("a.anchor").alias("anchors"), F.col("a.part").alias("parts")))
-    hits = materialise(texts.withColumn("row", F.xxhash64("text")).join(anchors, "doc"), "phrase-hits")
+    hits = materialise_by(texts.withColumn("row", F.xxhash64("text")).join(anchors, "doc"), "doc", "phrase_hits")
     found = materialise(_locate(_passages(hits, window), window), "phrase-places")
     earliest = F.min("doc").over(Window.partitionBy("open_window"))
     split = (found.filter("open_window IS NOT NULL").withColumn("first", earliest)
              .filter("first < doc").select("doc", "row", "start", "end"))
     places = (found.filter("open_window IS NULL").select("doc", "row", "start", "end").unionByName(split)
-              .groupBy("doc", "row").agg(F.collect_list(F.struct("start", "end")).alias("p"))
-              .select("doc", "row", F.col("p.start").alias("starts"), F.col("p.end").alias("ends")))
-    stripped = _strip(hits.select("doc", "row", "text").join(places, ["doc", "row"])
-                      .select("doc", "row", "text", "starts", "ends"))
+              .groupBy("doc").agg(F.collect_list(F.struct("row", "start", "end")).alias("p"))
+              .select("doc", F.col("p.row").alias("rows"), F.col("p.start").alias("starts"),
+                      F.col("p.end").alias("ends")))
+    stripped = _strip(hits.select("doc", "row", "text").join(places, "doc")
+                      .select("doc", "row", "text", "rows", "starts", "ends"))
     return stripped.withColumnRenamed("doc", doc_id)
 
 
