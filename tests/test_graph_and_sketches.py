@@ -206,6 +206,16 @@ def test_costar_counts_against_brute_force(spark, data_root, folder):
         assert abs(got[actor] - n) <= max(1, 0.05 * n)
 
 
+def test_a_cast_is_sent_once_to_each_block_of_actors(spark):
+    members = [(f"a{i}", "large") for i in range(900)] + [("a1", "small"), ("b", "small")]
+    sent = graph.casts_by_block(spark.createDataFrame(members, "actor string, movie string"), 4).select(
+        "block", "actors", F.hll_sketch_estimate("cast").alias("n")).collect()
+    large = [r for r in sent if r.n > 2]
+    assert sorted(r.block for r in large) == [0, 1, 2, 3]
+    assert sorted(a for r in large for a in r.actors) == sorted(f"a{i}" for i in range(900))
+    assert sorted(a for r in sent if r.n == 2 for a in r.actors) == ["a1", "b"]
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_late_order_dates_against_brute_force(spark, data_root, folder):
     sf001 = os.path.join(data_root, folder)
