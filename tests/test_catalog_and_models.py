@@ -119,6 +119,27 @@ def test_recommendations_cover_ids_of_any_size(spark, monkeypatch):
     assert not {(r.cust_id, r.prod_id) for r in recs} & {(c, p) for c, p, _ in rows}
 
 
+def test_best_products_equal_scoring_all_pairs(spark, sf001, monkeypatch):
+    matrix = models.rating_matrix(spark, sf001).select(
+        F.col("cust_id").cast("int").alias("customer"), F.col("prod_id").cast("int").alias("product"), "rating")
+    model = models.ALS(userCol="customer", itemCol="product", ratingCol="rating", rank=10, maxIter=3, seed=42,
+                       nonnegative=True).fit(matrix)
+    turns, leading = [], models._leading_products
+
+    def counted(saved, customers, least):
+        part = leading(saved, customers, least)
+        turns.append(part.userFactors.count() * part.itemFactors.count())
+        return part
+
+    monkeypatch.setattr(models, "_leading_products", counted)
+    found = models.best_products(model, matrix.select("customer").distinct(), 7, first=20).collect()
+    exact = {r.customer: [x.rating for x in r.recommendations] for r in model.recommendForAllUsers(7).collect()}
+    assert len(found) == len(exact)
+    for r in found:
+        assert [x.rating for x in r.recommendations] == pytest.approx(exact[r.customer], rel=1e-5)
+    assert len(turns) > 1 and sum(turns) < model.userFactors.count() * model.itemFactors.count()
+
+
 def test_product_sentiment_share(spark, sf001, scratch):
     path = f"{scratch}/model"
     models.train_sentiment_model(spark, sf001, path)
