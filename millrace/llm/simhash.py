@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.llm.texts import annotate, utf8
@@ -35,6 +35,9 @@ EVEN_BITS = 0x55555555
 # to enter its members under all fingerprints that differ in up to two bits.
 CROWDED = 256
 
+# Cells with too many members for one task are found among one in so many fingerprints.
+SAMPLED = 16
+
 
 def fingerprint(text: bytes, words: int) -> int:
     """64-bit SimHash of the text's shingles, as a signed integer.
@@ -144,9 +147,9 @@ def _links_by_middle(prints: DataFrame) -> DataFrame:
                .select("fp", F.explode(F.transform(
                    F.slice(one_bit, F.when(F.col("bit") == 0, 1).otherwise(F.col("bit") + 2), F.lit(65)),
                    lambda other: F.col("fp").bitwiseXOR(F.col("change")).bitwiseXOR(other))).alias("middle")))
-    hubs = middles.groupBy("middle").agg(F.min("fp").alias("hub"), F.count("*").alias("n")).filter("n > 1")
-    return middles.join(hubs, "middle").filter("fp <> hub").select(
-        F.col("fp").alias("a"), F.col("hub").alias("b")).distinct()
+    # At most 2,081 fingerprints share a middle, so a window over them stays small.
+    hub = F.min("fp").over(Window.partitionBy("middle"))
+    return middles.select(F.col("fp").alias("a"), hub.alias("b")).filter("a <> b").distinct()
 
 
 def close_fingerprints(prints: DataFrame, max_bits: int, crowded: int = CROWDED) -> DataFrame:
@@ -159,11 +162,17 @@ def close_fingerprints(prints: DataFrame, max_bits: int, crowded: int = CROWDED)
     if max_bits > GRID_BITS:
         raise ValueError(f"the grid finds fingerprints up to {GRID_BITS} bits apart")
     cells = _cells(prints)
-    shared = materialise(cells.groupBy("cell").agg(F.count("*").alias("size")).filter("size > 1"),
-                         "simhash-cells")
-    members = materialise(cells.join(shared, "cell"), "simhash-members")
+    # A cell that is crowded in a sample is so in full. Members of such cells are set apart first,
+    # so the others can be shuffled once, each cell to one task.
+    some = _cells(prints.filter(F.pmod(F.xxhash64("fp"), F.lit(SAMPLED)) == 0))
+    packed = materialise(some.groupBy("cell").agg(F.count("*").alias("size"))
+                         .filter(F.col("size") > crowded).select("cell"), "simhash-packed")
+    size = F.count("*").over(Window.partitionBy("cell"))
+    members = materialise(cells.join(packed, "cell", "left_anti").withColumn("size", size)
+                          .filter("size > 1"), "simhash-members")
     links = _links_within(members.filter(F.col("size") <= crowded), max_bits)
-    crowd = materialise(members.filter(F.col("size") > crowded).select("fp").distinct(), "simhash-crowd")
+    crowd = materialise(cells.join(packed, "cell", "left_semi").select("fp").unionByName(
+        members.filter(F.col("size") > crowded).select("fp")).distinct(), "simhash-crowd")
     if crowd.isEmpty():
         return links
     between = _links_by_middle(crowd).filter(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)
